@@ -138,14 +138,14 @@ def pr_points(df: DataFrame, keys: list[str], score: str = "probability", label:
     return pts.unionByName(end)
 
 
-def kth_smallest(df: DataFrame, keys: list[str], value: str, k_of_n) -> DataFrame:
+def kth_smallest(df: DataFrame, keys: list[str], value: str, k_of_n, bucket=unit_bucket) -> DataFrame:
     """(keys, n, k, value): the k-th smallest value per group (repeats counted), k = k_of_n(n) clamped
     to 1..n. Exact: distinct values with counts, a bucketed running count, first value reaching k."""
     counts = df.where(F.col(value).isNotNull()).groupBy(*keys, F.col(value).alias("v")).agg(
         F.count(F.lit(1)).alias("cnt"))
     n = counts.groupBy(*keys).agg(F.sum("cnt").alias("n"))
     k = n.select(*keys, "n", F.least(F.greatest(k_of_n(F.col("n")), F.lit(1)), F.col("n")).cast("long").alias("k"))
-    cum = scan(counts, keys, "v", unit_bucket(F.col("v")), sums=["cnt"], descending=False)
+    cum = scan(counts, keys, "v", bucket(F.col("v")), sums=["cnt"], descending=False)
     hit = cum.join(k, keys).where(F.col("cum_cnt") >= F.col("k")).groupBy(*keys).agg(F.min("v").alias("value"))
     return k.join(hit, keys, "left")
 
@@ -158,3 +158,37 @@ def conformal_k(alpha: float):
 def index_bucket(idx: Column, size: int = 4096) -> Column:
     """Bucket of a 0-based (or -1) position: consecutive runs of `size` positions."""
     return F.floor((idx + 1) / F.lit(size)).cast("int")
+
+
+def linear_quantile(df: DataFrame, keys: list[str], value: str, q: float, bucket=unit_bucket) -> DataFrame:
+    """(keys, n, quantile): the linearly interpolated q-quantile per group, exact.
+
+    With sorted x[0..n-1] and h = (n - 1) q, the result is x[floor h] + (h - floor h)(x[floor h + 1] - x[floor h]).
+    Both order statistics come from one bucketed running count."""
+    counts = df.where(F.col(value).isNotNull()).groupBy(*keys, F.col(value).alias("v")).agg(
+        F.count(F.lit(1)).alias("cnt"))
+    n = counts.groupBy(*keys).agg(F.sum("cnt").alias("n"))
+    h = (F.col("n") - 1) * F.lit(q)
+    pos = n.select(*keys, "n", (F.floor(h) + 1).cast("long").alias("k1"),
+                   F.least(F.floor(h) + 2, F.col("n")).cast("long").alias("k2"), (h - F.floor(h)).alias("frac"))
+    cum = scan(counts, keys, "v", bucket(F.col("v")), sums=["cnt"], descending=False)
+    j = cum.join(pos, keys)
+    g = j.groupBy(*keys, "n", "frac").agg(
+        F.min(F.when(F.col("cum_cnt") >= F.col("k1"), F.col("v"))).alias("x1"),
+        F.min(F.when(F.col("cum_cnt") >= F.col("k2"), F.col("v"))).alias("x2"))
+    return g.select(*keys, "n", (F.col("x1") + F.col("frac") * (F.col("x2") - F.col("x1"))).alias("quantile"))
+
+
+def share_below(queries: DataFrame, reference: DataFrame, keys: list[str], value: str, bucket=unit_bucket) -> DataFrame:
+    """For each query row, the share of reference values strictly below its value (an as-of rank).
+
+    Reference values and query values are merged into one distinct-value table per group and
+    scanned once in ascending order; no query is compared with the reference row by row."""
+    ref = reference.groupBy(*keys, F.col(value).alias("v")).agg(F.count(F.lit(1)).alias("cnt"))
+    qv = queries.select(*keys, F.col(value).alias("v")).distinct().withColumn("cnt", F.lit(0).cast("long"))
+    allv = ref.unionByName(qv).groupBy(*keys, "v").agg(F.sum("cnt").alias("cnt"))
+    cum = scan(allv, keys, "v", bucket(F.col("v")), sums=["cnt"], descending=False)
+    tot = ref.groupBy(*keys).agg(F.sum("cnt").alias("_n"))
+    below = cum.join(tot, keys).select(*keys, F.col("v").alias(value),
+                                       ((F.col("cum_cnt") - F.col("cnt")) / F.col("_n")).alias("share_below"))
+    return queries.join(below, [*keys, value], "left")

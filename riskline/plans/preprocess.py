@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from ..operators import preprocessing as pp
 from ..operators.cleaning import union_all
-from ..session import scratch_path
+from ..session import materialize, scratch_path
 from ..sources.tables import TASKS, read_raw
 from ..specs import TaskSpec
 from .common import cleaned, given_split, specs
@@ -35,7 +35,7 @@ def fitted(spark: SparkSession, root: str, task: str, impute="median", clip=True
 def processed(spark: SparkSession, root: str, task: str, impute="median", clip=True, derive=True) -> DataFrame:
     """Wide processed rows (record_id, split, target, features...) with state fitted on train rows."""
     sp, state, rows = fitted(spark, root, task, impute, clip)
-    return pp.transform(rows, sp, state, keep=("record_id", "split", "target"), derive=derive)
+    return materialize(pp.transform(rows, sp, state, keep=("record_id", "split", "target"), derive=derive))
 
 
 def to_long(wide: DataFrame, task: str, features: list[str]) -> DataFrame:

@@ -20,6 +20,7 @@ def build_session(master: str = "local[*]", app: str = "riskline", shuffle_parti
         .config("spark.sql.session.timeZone", "UTC")
         .config("spark.sql.execution.arrow.pyspark.enabled", "true")
         .config("spark.ui.enabled", "false")
+        .config("spark.driver.memory", "8g")
         .getOrCreate()
     )
 
@@ -35,11 +36,16 @@ def checkpoint_dir(spark: SparkSession) -> str:
     On a cluster spark.checkpoint.dir must point at shared storage; a local folder is
     only created for sessions (tests, single machines) that leave it unset.
     """
-    configured = spark.conf.get("spark.checkpoint.dir", None) or spark.sparkContext.getCheckpointDir()
+    sc = spark.sparkContext
+    current = sc.getCheckpointDir()
+    if current:
+        return current
+    configured = spark.conf.get("spark.checkpoint.dir", None)
     if configured:
+        sc.setCheckpointDir(configured)
         return configured
     local = tempfile.mkdtemp(prefix="riskline-ckpt-")
-    spark.sparkContext.setCheckpointDir(local)
+    sc.setCheckpointDir(local)
     return local
 
 
@@ -54,3 +60,10 @@ def scratch_path(spark: SparkSession, name: str) -> str:
         return f"{base.rstrip('/')}/{name}-{uuid.uuid4().hex}"
     os.makedirs(base, exist_ok=True)
     return tempfile.mkdtemp(prefix=f"{name}-", dir=base)
+
+
+def materialize(df):
+    """Cut the lineage of a table that several later jobs reuse: a reliable checkpoint in the
+    shared checkpoint folder (never a local one on a cluster, never executor-local storage)."""
+    checkpoint_dir(df.sparkSession)
+    return df.checkpoint(eager=True)

@@ -128,7 +128,7 @@ def humanize_log_inputs(spark: SparkSession, root: str) -> DataFrame:
     v = F.col("value")
     match = F.filter("f_cats", lambda c: F.when(
         F.col("f_numeric"), c["code"].try_cast("double") == v.try_cast("double")).otherwise(c["code"] == v))
-    cat_label = F.element_at(match, 1)["label"]
+    cat_label = F.try_element_at(match, F.lit(1))["label"]
     with_unit = F.when(F.coalesce(F.col("f_unit"), F.lit("")) != "", F.concat(v, F.lit(" "), F.col("f_unit"))).otherwise(v)
     display = (F.when(v.isNull(), F.lit("None"))
                .when(F.col("f_name").isNull(), v)

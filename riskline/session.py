@@ -21,6 +21,7 @@ def build_session(master: str = "local[*]", app: str = "riskline", shuffle_parti
         .config("spark.sql.execution.arrow.pyspark.enabled", "true")
         .config("spark.ui.enabled", "false")
         .config("spark.driver.memory", "8g")
+        .config("spark.ui.showConsoleProgress", "false")
         .getOrCreate()
     )
 

@@ -46,7 +46,7 @@ def assemble(df: DataFrame, features: list[str]) -> DataFrame:
 
 def logistic(c: float, n: int) -> LogisticRegression:
     return LogisticRegression(featuresCol="features", labelCol="target", regParam=1.0 / (c * max(n, 1)),
-                              elasticNetParam=0.0, standardization=False, maxIter=200, tol=1e-8)
+                              elasticNetParam=0.0, standardization=False, maxIter=100, tol=1e-6)
 
 
 def estimator(name: str, params: dict, n: int):
@@ -100,14 +100,26 @@ def params_text(params: dict) -> str:
     return ",".join(f"{k}={params[k]}" for k in sorted(params))
 
 
-def grid_search(name: str, grid: list[dict], data: DataFrame, fold_col: str, folds: list[int]) -> list[tuple[dict, float]]:
-    """Mean inner-fold AUC per candidate, in grid order."""
-    out = []
-    for params in grid:
-        s = cross_val_scores(name, params, data, fold_col, folds).withColumn("g", F.lit(1))
-        per_fold = auc(s, ["g", fold_col]).agg(F.avg("auc")).collect()[0][0]
-        out.append((params, float(per_fold) if per_fold is not None else float("nan")))
-    return out
+def grid_search(name: str, grid: list[dict], data: DataFrame, fold_col: str, folds: list[int],
+                workers: int = 8) -> list[tuple[dict, float]]:
+    """Mean inner-fold AUC per candidate, in grid order. All (candidate, fold) fits are independent
+    and are submitted together; their scores are combined into one AUC aggregate."""
+    jobs = [(i, k) for i in range(len(grid)) for k in folds]
+
+    def one(job):
+        i, k = job
+        model = fit(name, grid[i], data.where(F.col(fold_col) != k))
+        return probability(model, data.where(F.col(fold_col) == k)).select(
+            F.lit(i).alias("candidate"), F.col(fold_col).alias("fold_key"), "target", "probability")
+
+    with ThreadPoolExecutor(max_workers=min(len(jobs), workers)) as pool:
+        parts = list(pool.map(one, jobs))
+    scores = parts[0]
+    for p in parts[1:]:
+        scores = scores.unionByName(p)
+    means = {r["candidate"]: r["m"] for r in auc(scores, ["candidate", "fold_key"]).groupBy("candidate").agg(
+        F.avg("auc").alias("m")).collect()}
+    return [(grid[i], float(means[i]) if means.get(i) is not None else float("nan")) for i in range(len(grid))]
 
 
 def best(results: list[tuple[dict, float]]) -> dict:

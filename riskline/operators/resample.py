@@ -40,3 +40,12 @@ def replicate_weights(records: DataFrame, keys: list[str], replicates: int, seed
     key = F.concat_ws(":", *[F.col(k).cast("string") for k in keys], F.col("replicate").cast("string"))
     u = seeded_hash(seed, key) / F.lit(float(1 << 60))
     return r.withColumn("weight", poisson1(u)).where(F.col("weight") > 0)
+
+
+def replicate_rows(df: DataFrame, keys: list[str], replicates: int, seed: int = 2024) -> DataFrame:
+    """Every row repeated for replicates 0..replicates-1 with weight Poisson(1) from a seeded 64-bit
+    hash of (keys, replicate); rows with weight 0 are dropped. Rows sharing the keys share weights."""
+    r = df.withColumn("replicate", F.explode(F.sequence(F.lit(0), F.lit(replicates - 1))))
+    h = F.xxhash64(F.lit(seed), *[F.col(k) for k in keys], F.col("replicate"))
+    u = F.pmod(h, F.lit(1 << 53)).cast("double") / F.lit(float(1 << 53))
+    return r.withColumn("weight", poisson1(u)).where(F.col("weight") > 0)

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from concurrent.futures import ThreadPoolExecutor
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -50,6 +52,14 @@ def per_task(fn, tasks=None) -> DataFrame:
     return union_all([fn(t) for t in (tasks or TASKS)])
 
 
+def per_task_concurrent(fn, tasks=None, workers: int = 4) -> list:
+    """fn(task) for every task, submitted from a thread pool: the tasks' small driver-side steps
+    (fitted state, detector moments) then overlap instead of queueing one after another."""
+    tasks = list(tasks or TASKS)
+    with ThreadPoolExecutor(max_workers=min(workers, len(tasks))) as pool:
+        return list(pool.map(fn, tasks))
+
+
 def task_labels(spark: SparkSession, root: str) -> DataFrame:
     return read_table(spark, root, "task_specs").select(
         F.col("disease_key").alias("task"), "positive_label", "negative_label", "display_name")

@@ -13,8 +13,10 @@ from pyspark.sql import functions as F
 
 from ..functions.exprs import div0, risk_level
 from ..operators import metrics as m
-from ..operators.resample import replicate_weights
+from ..operators.ordered import unit_bucket
+from ..operators.resample import replicate_rows
 from ..functions.stats import student_t_two_sided
+from ..session import materialize
 from .common import holdout, model_scores, task_labels
 
 TM = ["task", "model"]
@@ -313,23 +315,39 @@ def _f1(tp, fp, fn):
 
 
 def _replicated_scores(spark, root, replicates: int):
+    """Hold-out test rows, each repeated per replicate with its Poisson(1) weight.
+
+    The weight is a pure function of (task, record_id, replicate), computed in place on every
+    model's row, so all models of a task see the same resample without a join."""
     t = _test(spark, root)
-    w = replicate_weights(t, ["task", "record_id"], replicates)
-    return t.join(w, ["task", "record_id"])
+    return replicate_rows(t, ["task", "record_id"], replicates)
+
+
+BOOT_BUCKETS = 64
 
 
 def _boot_metrics(spark, root, replicates: int) -> DataFrame:
-    """Per (task, model, replicate): weighted AUC, F1 at 0.5 and F1 at the Youden cut."""
+    """Per (task, model, replicate): weighted AUC, F1 at 0.5 and F1 at the Youden cut.
+
+    The replicated rows are reduced once to weighted positive / negative totals per distinct
+    score; the AUC scan and both confusion counts are then computed from that table."""
     rs = _replicated_scores(spark, root, replicates)
     keys = [*TM, "replicate"]
-    a = m.auc(rs, keys, weight="weight")
+    counts = materialize(m.score_counts(rs, keys, weight="weight"))
     thr = youden_threshold(spark, root).select(*TM, "threshold")
-    c_half = m.confusion(rs, keys, 0.5, weight="weight")
-    c_y = m.confusion(rs.join(thr, TM), keys, F.col("threshold"), weight="weight").select(
-        *keys, *[F.col(c).alias(c + "_y") for c in ("tn", "fp", "fn", "tp")])
-    f1 = _f1
-    return a.where(F.col("auc").isNotNull()).join(c_half, keys).join(c_y, keys).select(
-        *keys, "auc", f1("tp", "fp", "fn").alias("f1_half"), f1("tp_y", "fp_y", "fn_y").alias("f1_youden"))
+    a = m.auc_from_counts(counts, keys, unit_bucket(F.col("score"), BOOT_BUCKETS))
+    c = counts.join(thr, TM)
+    s = F.col("score")
+
+    def tot(col, cond):
+        return F.sum(F.when(cond, F.col(col)).otherwise(0))
+
+    conf = c.groupBy(*keys).agg(
+        tot("pos", s >= 0.5).alias("tp"), tot("neg", s >= 0.5).alias("fp"), tot("pos", s < 0.5).alias("fn"),
+        tot("pos", s >= F.col("threshold")).alias("tp_y"), tot("neg", s >= F.col("threshold")).alias("fp_y"),
+        tot("pos", s < F.col("threshold")).alias("fn_y"))
+    return a.where(F.col("auc").isNotNull()).join(conf, keys).select(
+        *keys, "auc", _f1("tp", "fp", "fn").alias("f1_half"), _f1("tp_y", "fp_y", "fn_y").alias("f1_youden"))
 
 
 def bootstrap_ci(spark: SparkSession, root: str, replicates: int = REPLICATES) -> DataFrame:
@@ -357,7 +375,8 @@ def paired_auc_diff(spark: SparkSession, root: str, replicates: int = REPLICATES
     """Paired bootstrap of AUC(reference model) - AUC(model) on shared resamples."""
     rs = _replicated_scores(spark, root, replicates)
     keys = [*TM, "replicate"]
-    a = m.auc(rs, keys, weight="weight").where(F.col("auc").isNotNull())
+    a = m.auc_from_counts(materialize(m.score_counts(rs, keys, weight="weight")), keys,
+                          unit_bucket(F.col("score"), BOOT_BUCKETS)).where(F.col("auc").isNotNull())
     ref = a.where(F.col("model") == REFERENCE_MODEL).select("task", "replicate", F.col("auc").alias("ref"))
     d = a.where(F.col("model") != REFERENCE_MODEL).join(ref, ["task", "replicate"]).withColumn(
         "diff", F.col("ref") - F.col("auc"))

@@ -94,3 +94,21 @@ def test_kth_smallest_and_quantile_match_numpy(spark):
     assert k["k"] == want_k and k["value"] == sorted(vals)[want_k - 1]
     q = m.linear_quantile(df, ["g"], "v", 0.975).collect()[0]["quantile"]
     assert abs(q - float(np.quantile(vals, 0.975))) < 1e-12
+
+
+def test_shapley_values_add_up_and_ignore_unused_features():
+    import numpy as np
+
+    from riskline.operators.explain import kernels
+
+    make_model, exact_shap, permutation_shap = kernels()
+    rng = np.random.default_rng(1)
+    bg = rng.normal(size=(12, 4))
+    f = make_model(np.array([1.0, 0.0, -2.0, 0.5]), 0.3, np.zeros(4), np.ones(4))
+    x = np.array([0.7, 5.0, -1.2, 2.0])
+    phi, base, pred = exact_shap(x, bg, f)
+    assert abs(phi.sum() - (pred - base)) < 1e-9
+    assert abs(phi[1]) < 1e-12
+    assert abs(pred - f(x[None, :])[0]) < 1e-12
+    p2, b2, pr2 = permutation_shap(x, bg, f, permutations=5)
+    assert abs(p2.sum() - (pr2 - b2)) < 1e-9 and abs(p2[1]) < 1e-12

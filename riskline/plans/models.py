@@ -161,9 +161,21 @@ class Bundle:
             (F.col("_distance") if self.detector is not None else F.lit(None).cast("double")).alias("distance"))
 
 
+_BUNDLES: dict = {}
+
+
 def train_bundle(spark: SparkSession, root: str, task: str, calibrate: bool = True, c: float = DEFAULT_C):
     """Fit the classifier on train rows and, when calibrating, derive the Youden threshold and the
-    conformal half-width from 5-fold out-of-fold scores and the Ledoit-Wolf detector."""
+    conformal half-width from 5-fold out-of-fold scores and the Ledoit-Wolf detector.
+
+    Within one session a bundle is fitted once per (folder, task, calibrate, C) and reused."""
+    key = (id(spark), root, task, calibrate, c)
+    if key not in _BUNDLES:
+        _BUNDLES[key] = _train_bundle(spark, root, task, calibrate, c)
+    return _BUNDLES[key]
+
+
+def _train_bundle(spark: SparkSession, root: str, task: str, calibrate: bool, c: float):
     spec, state, std, table, wide = model_table(spark, root, task)
     train = table.where(F.col("split") == "train")
     model = md.fit("logreg", {"C": c}, train)

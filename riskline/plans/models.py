@@ -7,7 +7,10 @@ import json
 import logging
 import os
 
+import numpy as np
+import pandas as pd
 from pyspark.ml.classification import LogisticRegressionModel
+from pyspark.ml.functions import array_to_vector, vector_to_array
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -60,35 +63,89 @@ def oof_scores(spark: SparkSession, root: str) -> DataFrame:
     return union_all(out)
 
 
-def _logistic_choice(table: DataFrame) -> tuple[dict, list]:
-    train = table.where(F.col("split") == "train")
-    results = md.grid_search("logreg", [{"C": c} for c in md.LOGISTIC_C], train, "fold", _folds(table))
-    return md.best(results), results
+RFF_DIM = 200
+
+
+def random_fourier(table: DataFrame, d: int, dim: int = RFF_DIM, seed: int = 42) -> DataFrame:
+    """Replace `features` by random Fourier features approximating an RBF kernel with gamma 'scale'
+    (1 / (d * var) on standardised inputs, var = 1): sqrt(2 / D) cos(W x + b), computed per Arrow
+    batch in NumPy."""
+    gamma = 1.0 / max(d, 1)
+    rng = np.random.default_rng(seed)
+    w = rng.normal(scale=np.sqrt(2 * gamma), size=(d, dim))
+    b = rng.uniform(0, 2 * np.pi, size=dim)
+
+    @F.pandas_udf("array<double>")
+    def rff(x: pd.Series) -> pd.Series:
+        if len(x) == 0:
+            return pd.Series([], dtype=object)
+        m = np.array([np.asarray(v, dtype=float) for v in x])
+        z = np.sqrt(2.0 / dim) * np.cos(m @ w + b)
+        return pd.Series(list(z))
+
+    return table.withColumn("features", array_to_vector(rff(vector_to_array("features"))))
+
 
+GRIDS = {
+    "logreg": [{"C": c} for c in md.LOGISTIC_C],
+    "forest": md.FOREST_GRID,
+    "svm": [{"C": c} for c in md.SVM_C],
+}
+_CHOICE: dict = {}
 
-def grid_search(spark: SparkSession, root: str) -> DataFrame:
-    """Mean inner 5-fold AUC of each logistic candidate per task, and the chosen one."""
+
+def _model_input(table: DataFrame, name: str, n_features: int) -> DataFrame:
+    return random_fourier(table, n_features) if name == "svm" else table
+
+
+def _choice(spark, root, task: str, name: str):
+    """(table for the model, chosen params, [(params, mean inner AUC)]), cached per session."""
+    key = (id(spark), root, task, name)
+    if key not in _CHOICE:
+        spec, _, _, table, _ = model_table(spark, root, task)
+        t = materialize(_model_input(table, name, len(spec.features)))
+        results = md.grid_search(name, GRIDS[name], t.where(F.col("split") == "train"), "fold", _folds(table))
+        _CHOICE[key] = (t, md.best(results), results)
+    return _CHOICE[key]
+
+
+def grid_search(spark: SparkSession, root: str, model_names=("logreg",)) -> DataFrame:
+    """Mean inner 5-fold AUC of each candidate per task and model, and the chosen one."""
     rows = []
     for t in TASKS:
-        _, _, _, table, _ = model_table(spark, root, t)
-        chosen, results = _logistic_choice(table)
-        for params, a in results:
-            rows.append((t, "logreg", md.params_text(params), a, params == chosen))
+        for name in model_names:
+            _, chosen, results = _choice(spark, root, t, name)
+            for params, a in results:
+                rows.append((t, name, md.params_text(params), a, params == chosen))
     return spark.createDataFrame(rows, "task STRING, model STRING, params STRING, mean_auc DOUBLE, chosen BOOLEAN")
 
 
-def fit_logistic(spark: SparkSession, root: str) -> DataFrame:
-    """Standardised L2 logistic regression per task, C chosen by inner CV AUC; test-row probabilities."""
+def _fit_chosen(spark: SparkSession, root: str, name: str) -> DataFrame:
     out = []
     for t in TASKS:
-        _, _, _, table, _ = model_table(spark, root, t)
-        chosen, _ = _logistic_choice(table)
-        model = md.fit("logreg", chosen, table.where(F.col("split") == "train"))
+        table, chosen, _ = _choice(spark, root, t, name)
+        model = md.fit(name, chosen, table.where(F.col("split") == "train"))
         s = md.probability(model, table.where(F.col("split") == "test"))
         out.append(s.select(F.lit(t).alias("task"), "record_id", "target", "probability"))
     return union_all(out)
 
 
+def fit_logistic(spark: SparkSession, root: str) -> DataFrame:
+    """Standardised L2 logistic regression per task, C chosen by inner CV AUC; test-row probabilities."""
+    return _fit_chosen(spark, root, "logreg")
+
+
+def fit_forest(spark: SparkSession, root: str) -> DataFrame:
+    """200-tree random forest per task, depth and leaf size chosen by inner CV AUC; test-row probabilities."""
+    return _fit_chosen(spark, root, "forest")
+
+
+def fit_svm(spark: SparkSession, root: str) -> DataFrame:
+    """Linear SVM on random Fourier features (an RBF-kernel approximation), C chosen by inner CV AUC;
+    probabilities are a logistic link of the margin, so they are monotone in the decision value."""
+    return _fit_chosen(spark, root, "svm")
+
+
 # ------------------------------------------------------------------ bundle
 
 

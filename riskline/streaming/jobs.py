@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from ..operators import metrics as mt
 from ..operators import requests as rq
 from ..operators.ordered import positive_bucket
-from ..session import use_utc
+from ..session import materialize, use_utc
 from ..sources.tables import PREDICTION_LOG_SCHEMA, SCORE_REQUESTS_SCHEMA
 
 
@@ -60,7 +60,7 @@ def run_scoring(spark: SparkSession, source: str, checkpoint: str, log_path: str
               .withWatermark("received_at", watermark).dropDuplicates(["request_id", "received_at"]))
 
     def write(batch: DataFrame, batch_id: int) -> None:
-        enc = rq.encode(batch, specs)
+        enc = materialize(rq.encode(batch, specs))
         bad = enc.where(F.col("reason").isin("unknown_task", "bad_json", "missing_fields", "bad_value"))
         bad.select("request_id", "reason", "received_at", "payload").write.mode("overwrite").parquet(
             f"{quarantine_path}/batch={batch_id}")

@@ -262,11 +262,11 @@ def band_coverage_holdout(spark: SparkSession, root: str) -> DataFrame:
                     hi.alias("wilson_high"), "contains_half", "mean_width")
 
 
-REFERENCE_MODEL = "pretrained_net"
+PRETRAINED_MODEL = "pretrained_net"
 
 
-def corrected_ttest(fold_auc: DataFrame, keys: list[str], against: str = REFERENCE_MODEL) -> DataFrame:
-    """Corrected resampled t-test of per-fold AUC differences (reference model minus each model).
+def corrected_ttest(fold_auc: DataFrame, keys: list[str], against: str = PRETRAINED_MODEL) -> DataFrame:
+    """Corrected resampled t-test of per-fold AUC differences (pretrained model minus each model).
 
     fold_auc: (keys..., model, fold_key, auc, n_train, n_test). Returns keys, model, k, mean_auc, sd_auc,
     mean_diff, t, p_value.
@@ -288,7 +288,7 @@ def corrected_ttest(fold_auc: DataFrame, keys: list[str], against: str = REFEREN
 
 
 def analyze_study(spark: SparkSession, root: str) -> DataFrame:
-    """Mean and SD of per-fold CV AUC and a corrected paired t-test against the reference model."""
+    """Mean and SD of per-fold CV AUC and a corrected paired t-test against the pretrained model."""
     s = cv_summary(spark, root).withColumn("fold_key", F.struct("repeat", "fold"))
     return corrected_ttest(s, ["task"]).select("task", "model", "k", "mean_auc", "sd_auc", "mean_diff", "t", "p_value")
 
@@ -372,13 +372,13 @@ def bootstrap_ci(spark: SparkSession, root: str, replicates: int = REPLICATES) -
 
 
 def paired_auc_diff(spark: SparkSession, root: str, replicates: int = REPLICATES) -> DataFrame:
-    """Paired bootstrap of AUC(reference model) - AUC(model) on shared resamples."""
+    """Paired bootstrap of AUC(pretrained model) - AUC(model) on shared resamples."""
     rs = _replicated_scores(spark, root, replicates)
     keys = [*TM, "replicate"]
     a = m.auc_from_counts(materialize(m.score_counts(rs, keys, weight="weight")), keys,
                           unit_bucket(F.col("score"), BOOT_BUCKETS)).where(F.col("auc").isNotNull())
-    ref = a.where(F.col("model") == REFERENCE_MODEL).select("task", "replicate", F.col("auc").alias("ref"))
-    d = a.where(F.col("model") != REFERENCE_MODEL).join(ref, ["task", "replicate"]).withColumn(
+    ref = a.where(F.col("model") == PRETRAINED_MODEL).select("task", "replicate", F.col("auc").alias("ref"))
+    d = a.where(F.col("model") != PRETRAINED_MODEL).join(ref, ["task", "replicate"]).withColumn(
         "diff", F.col("ref") - F.col("auc"))
     g = d.groupBy(*TM).agg(F.avg("diff").alias("mean_diff"),
                            F.percentile("diff", F.array(F.lit(0.025), F.lit(0.975))).alias("q"))

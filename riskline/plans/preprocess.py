@@ -141,3 +141,20 @@ def impute_mean(spark: SparkSession, root: str) -> DataFrame:
         out.append(long.groupBy("feature").agg(F.avg("v").alias("fill"), F.count_if(F.col("v").isNull()).alias("n_missing"))
                    .select(F.lit(t).alias("task"), "feature", "fill", "n_missing"))
     return union_all(out)
+
+
+def _impute_mean_sql() -> str:
+    from .profiling import _cleaned_sql
+
+    numeric = {"heart": ["age", "trestbps", "chol", "thalach", "oldpeak", "ca"],
+               "diabetes": ["pregnancies", "glucose", "blood_pressure", "skin_thickness", "insulin", "bmi",
+                            "diabetes_pedigree_function", "age"],
+               "ckd": ["age", "bp", "bgr", "bu", "sc", "sod", "pot", "hemo", "pcv", "wbcc", "rbcc"],
+               "liver": ["age", "tb", "db", "alkphos", "sgpt", "sgot", "tp", "alb", "ag_ratio"]}
+    return " UNION ALL ".join(
+        f"SELECT '{t}' AS task, '{c}' AS feature, avg({c}) AS fill, count(*) FILTER (WHERE {c} IS NULL) AS n_missing "
+        f"FROM ({_cleaned_sql(t)})" for t in TASKS for c in numeric[t])
+
+
+# Numeric features per task as listed in task_specs, used only to state the check below.
+IMPUTE_MEAN_SQL = _impute_mean_sql()

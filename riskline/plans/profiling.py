@@ -239,3 +239,31 @@ def pair_density(spark: SparkSession, root: str, bins: int = 10) -> DataFrame:
             F.count(F.lit(1)).alias("count")).select(F.lit(t).alias("task"), "feature_a", "feature_b", "target",
                                                      "bin_a", "bin_b", "count"))
     return union_all(out)
+
+
+def _cleaned_sql(task: str) -> str:
+    from . import cleaning as c
+
+    return {"heart": c.CLEAN_HEART_SQL, "diabetes": c.CLEAN_DIABETES_SQL, "ckd": c.CLEAN_KIDNEY_SQL,
+            "liver": c.CLEAN_LIVER_SQL}[task]
+
+
+def _cleaned_columns(task: str) -> list[str]:
+    from ..sources.tables import RAW_SCHEMAS
+
+    target = {"heart": "num", "diabetes": "outcome", "ckd": "class", "liver": "selector"}[task]
+    return [f.name for f in RAW_SCHEMAS[task].fields if f.name not in ("record_id", target)] + ["target"]
+
+
+PREVALENCE_SQL = "WITH c AS (" + " UNION ALL ".join(
+    f"SELECT '{t}' AS task, target FROM ({_cleaned_sql(t)})" for t in TASKS) + """)
+SELECT c.task, c.target, CASE WHEN c.target = 1 THEN s.positive_label ELSE s.negative_label END AS label,
+  count(*) AS rows, count(*) / sum(count(*)) OVER (PARTITION BY c.task) AS share
+FROM c JOIN task_specs s ON s.disease_key = c.task GROUP BY c.task, c.target, s.positive_label, s.negative_label"""
+
+MISSING_VALUES_SQL = "WITH m AS (" + " UNION ALL ".join(
+    f"SELECT '{t}' AS task, '{col}' AS \"column\", count(*) FILTER (WHERE {col} IS NULL) AS missing, count(*) AS n "
+    f"FROM ({_cleaned_sql(t)})" for t in TASKS for col in _cleaned_columns(t)) + """)
+SELECT task, "column", missing, round(100.0 * missing / n, 1) AS percent,
+  CAST(rank() OVER (PARTITION BY task ORDER BY missing DESC, "column") AS INTEGER) AS rank
+FROM m WHERE missing > 0"""

@@ -267,3 +267,48 @@ MISSING_VALUES_SQL = "WITH m AS (" + " UNION ALL ".join(
 SELECT task, "column", missing, round(100.0 * missing / n, 1) AS percent,
   CAST(rank() OVER (PARTITION BY task ORDER BY missing DESC, "column") AS INTEGER) AS rank
 FROM m WHERE missing > 0"""
+
+
+# Numeric raw features per task, in table order (the task specs list them in this order).
+_NUMERIC = {"heart": ["age", "trestbps", "chol", "thalach", "oldpeak", "ca"],
+            "diabetes": ["pregnancies", "glucose", "blood_pressure", "skin_thickness", "insulin", "bmi",
+                         "diabetes_pedigree_function", "age"],
+            "ckd": ["age", "bp", "bgr", "bu", "sc", "sod", "pot", "hemo", "pcv", "wbcc", "rbcc"],
+            "liver": ["age", "tb", "db", "alkphos", "sgpt", "sgot", "tp", "alb", "ag_ratio"]}
+
+
+def _correlation_sql() -> str:
+    parts = []
+    for t in TASKS:
+        cols = _NUMERIC[t] + ["target"]
+        for i, a in enumerate(cols):
+            for b in cols[:i]:
+                parts.append(
+                    f"SELECT '{t}' AS task, '{a}' AS col_a, '{b}' AS col_b, "
+                    f"count(*) FILTER (WHERE {a} IS NOT NULL AND {b} IS NOT NULL) AS n, "
+                    f"CASE WHEN count(*) FILTER (WHERE {a} IS NOT NULL AND {b} IS NOT NULL) >= 2 "
+                    f"AND var_pop({a}) FILTER (WHERE {b} IS NOT NULL) > 0 AND var_pop({b}) FILTER (WHERE {a} IS NOT NULL) > 0 "
+                    f"THEN corr({a}, {b}) END AS r FROM ({_cleaned_sql(t)})")
+    return " UNION ALL ".join(parts)
+
+
+CORRELATION_MATRIX_SQL = _correlation_sql()
+
+
+def _box_stats_sql() -> str:
+    longs = " UNION ALL ".join(
+        f"SELECT '{t}' AS task, '{c}' AS feature, target, CAST({c} AS DOUBLE) AS v FROM ({_cleaned_sql(t)}) "
+        f"WHERE {c} IS NOT NULL" for t in TASKS for c in _NUMERIC[t])
+    return f"""WITH l AS ({longs}),
+q AS (SELECT task, feature, target, quantile_cont(v, 0.25) AS q1, quantile_cont(v, 0.5) AS median,
+             quantile_cont(v, 0.75) AS q3 FROM l GROUP BY ALL),
+w AS (SELECT q.task, q.feature, q.target, q1, median, q3,
+             min(v) FILTER (WHERE v >= q1 - 1.5 * (q3 - q1)) AS whisker_low,
+             max(v) FILTER (WHERE v <= q3 + 1.5 * (q3 - q1)) AS whisker_high
+      FROM q JOIN l USING (task, feature, target) GROUP BY ALL)
+SELECT w.task, w.feature, w.target, q1, median, q3, whisker_low, whisker_high,
+       count(*) FILTER (WHERE v < whisker_low OR v > whisker_high) AS outliers
+FROM w JOIN l USING (task, feature, target) GROUP BY ALL"""
+
+
+BOX_STATS_SQL = _box_stats_sql()

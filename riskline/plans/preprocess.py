@@ -158,3 +158,26 @@ def _impute_mean_sql() -> str:
 
 # Numeric features per task as listed in task_specs, used only to state the check below.
 IMPUTE_MEAN_SQL = _impute_mean_sql()
+
+
+def _derived_features_sql() -> str:
+    from .profiling import _cleaned_sql
+
+    def long(t, items):
+        return " UNION ALL ".join(f"SELECT '{t}' AS task, record_id, '{n}' AS feature, CAST({e} AS DOUBLE) AS value "
+                                  f"FROM ({_cleaned_sql(t)})" for n, e in items)
+
+    heart = long("heart", [("rate_pressure_product", "thalach * trestbps / 100.0"),
+                           ("heart_rate_reserve", "220.0 - age - thalach"),
+                           ("chol_age_ratio", "chol / CASE WHEN age = 0 THEN 0.001 ELSE age END")])
+    diabetes = long("diabetes", [("glucose_bmi_interaction", "glucose * bmi / 100.0"),
+                                 ("insulin_glucose_ratio", "insulin / (glucose + 0.001)")])
+    liver = long("liver", [("ast_alt_ratio", "sgot / (sgpt + 0.001)"), ("bilirubin_ratio", "db / (tb + 0.001)")])
+    code = "(SELECT count(DISTINCT k.{c}) FROM ({src}) k WHERE k.{c} < x.{c})"
+    src = _cleaned_sql("ckd")
+    comorb = " + ".join(f"CASE WHEN x.{c} IS NULL THEN NULL ELSE {code.format(c=c, src=src)} END" for c in ("htn", "dm", "cad"))
+    ckd = f"SELECT 'ckd' AS task, x.record_id, 'comorbidity_count' AS feature, CAST({comorb} AS DOUBLE) AS value FROM ({src}) x"
+    return " UNION ALL ".join([heart, diabetes, ckd, liver])
+
+
+DERIVED_FEATURES_SQL = _derived_features_sql()

@@ -312,3 +312,36 @@ FROM w JOIN l USING (task, feature, target) GROUP BY ALL"""
 
 
 BOX_STATS_SQL = _box_stats_sql()
+
+
+def _summary_sql() -> str:
+    from ..sources.tables import RAW_SCHEMAS
+    from pyspark.sql import types as T
+
+    parts = []
+    for t in TASKS:
+        src = _cleaned_sql(t)
+        types = {f.name: f.dataType for f in RAW_SCHEMAS[t].fields}
+        for c in _cleaned_columns(t):
+            if c != "target" and isinstance(types[c], T.StringType):
+                parts.append(
+                    f"SELECT '{t}' AS task, '{c}' AS \"column\", 'string' AS dtype, count({c}) AS count, "
+                    f"count(*) FILTER (WHERE {c} IS NULL) AS missing, NULL::DOUBLE AS mean, NULL::DOUBLE AS sd, "
+                    f"NULL::DOUBLE AS min, NULL::DOUBLE AS q1, NULL::DOUBLE AS median, NULL::DOUBLE AS q3, "
+                    f"NULL::DOUBLE AS max, count(DISTINCT {c}) AS \"unique\", "
+                    f"(SELECT {c} FROM ({src}) WHERE {c} IS NOT NULL GROUP BY {c} ORDER BY count(*) DESC, {c} LIMIT 1) AS top, "
+                    f"(SELECT count(*) FROM ({src}) WHERE {c} IS NOT NULL GROUP BY {c} ORDER BY count(*) DESC LIMIT 1) AS freq "
+                    f"FROM ({src})")
+            else:
+                x = f"CAST({c} AS DOUBLE)"
+                parts.append(
+                    f"SELECT '{t}' AS task, '{c}' AS \"column\", 'numeric' AS dtype, count({c}) AS count, "
+                    f"count(*) FILTER (WHERE {c} IS NULL) AS missing, avg({x}) AS mean, "
+                    f"CASE WHEN count({c}) >= 2 THEN stddev_samp({x}) END AS sd, min({x}) AS min, "
+                    f"quantile_cont({x}, 0.25) AS q1, quantile_cont({x}, 0.5) AS median, quantile_cont({x}, 0.75) AS q3, "
+                    f"max({x}) AS max, NULL::BIGINT AS \"unique\", NULL::VARCHAR AS top, NULL::BIGINT AS freq "
+                    f"FROM ({src})")
+    return " UNION ALL ".join(parts)
+
+
+SUMMARY_STATISTICS_SQL = _summary_sql()

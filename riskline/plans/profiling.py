@@ -345,3 +345,27 @@ def _summary_sql() -> str:
 
 
 SUMMARY_STATISTICS_SQL = _summary_sql()
+
+
+def _histogram_sql(bins: int = 30) -> str:
+    longs = " UNION ALL ".join(
+        f"SELECT '{t}' AS task, '{c}' AS feature, target, CAST({c} AS DOUBLE) AS v FROM ({_cleaned_sql(t)}) "
+        f"WHERE {c} IS NOT NULL" for t in TASKS for c in _NUMERIC[t])
+    return f"""WITH l AS ({longs}),
+r AS (SELECT task, feature, min(v) AS lo, max(v) AS hi FROM l GROUP BY ALL),
+n AS (SELECT task, feature, target, count(*) AS nc FROM l GROUP BY ALL),
+b AS (SELECT l.task, l.feature, l.target,
+             CASE WHEN r.hi = r.lo THEN 0 ELSE least(floor((v - r.lo) / ((r.hi - r.lo) / {bins})), {bins - 1}) END AS bin
+      FROM l JOIN r USING (task, feature)),
+c AS (SELECT task, feature, target, bin, count(*) AS cnt FROM b GROUP BY ALL),
+g AS (SELECT n.task, n.feature, n.target, n.nc, r.lo, r.hi, i AS bin
+      FROM n JOIN r USING (task, feature), range(0, {bins}) t(i) WHERE r.hi > r.lo OR i = 0)
+SELECT g.task, g.feature, g.target, CAST(g.bin AS INTEGER) AS bin,
+  CASE WHEN g.hi = g.lo THEN g.lo ELSE g.lo + g.bin * (g.hi - g.lo) / {bins} END AS lo,
+  CASE WHEN g.hi = g.lo THEN g.hi WHEN g.bin = {bins - 1} THEN g.hi ELSE g.lo + (g.bin + 1) * (g.hi - g.lo) / {bins} END AS hi,
+  coalesce(c.cnt, 0) AS count,
+  coalesce(c.cnt, 0) / (g.nc * CASE WHEN g.hi = g.lo THEN 1.0 ELSE (g.hi - g.lo) / {bins} END) AS density
+FROM g LEFT JOIN c ON c.task = g.task AND c.feature = g.feature AND c.target = g.target AND c.bin = g.bin"""
+
+
+CLASS_HISTOGRAMS_SQL = _histogram_sql()

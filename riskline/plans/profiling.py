@@ -177,6 +177,10 @@ def _pairs(spark, root, task, with_target: bool):
 
 def correlation_matrix(spark: SparkSession, root: str) -> DataFrame:
     """Pairwise-complete Pearson r between numeric columns (and target), lower triangle."""
+    return _correlations(spark, root, only_target=False)
+
+
+def _correlations(spark: SparkSession, root: str, only_target: bool) -> DataFrame:
     out = []
     for t in TASKS:
         df = cleaned(spark, root, t)
@@ -184,6 +188,8 @@ def correlation_matrix(spark: SparkSession, root: str) -> DataFrame:
         aggs, rows = [], []
         for i, a in enumerate(cols):
             for b in cols[:i]:
+                if only_target and a != "target":
+                    continue
                 both = F.col(a).isNotNull() & F.col(b).isNotNull()
                 x, y = F.when(both, F.col(a).cast("double")), F.when(both, F.col(b).cast("double"))
                 key = f"{a}__{b}"
@@ -203,7 +209,7 @@ def correlation_matrix(spark: SparkSession, root: str) -> DataFrame:
 
 def target_correlation(spark: SparkSession, root: str) -> DataFrame:
     """Signed correlation of each numeric feature with the target, ranked by magnitude."""
-    cm = correlation_matrix(spark, root).where(F.col("col_a") == "target")
+    cm = _correlations(spark, root, only_target=True)
     order = []
     for t in TASKS:
         for i, f in enumerate(specs(spark, root)[t].numeric):
@@ -369,3 +375,33 @@ FROM g LEFT JOIN c ON c.task = g.task AND c.feature = g.feature AND c.target = g
 
 
 CLASS_HISTOGRAMS_SQL = _histogram_sql()
+
+
+TARGET_CORRELATION_SQL = "WITH c AS (" + CORRELATION_MATRIX_SQL + "), p AS (" + " UNION ALL ".join(
+    f"SELECT '{t}' AS task, '{f}' AS feature, {i} AS pos" for t in TASKS for i, f in enumerate(_NUMERIC[t])) + """)
+SELECT c.task, c.col_b AS feature, c.r,
+  CAST(row_number() OVER (PARTITION BY c.task ORDER BY abs(c.r) DESC NULLS LAST, p.pos) AS INTEGER) AS rank
+FROM c JOIN p ON p.task = c.task AND p.feature = c.col_b WHERE c.col_a = 'target'"""
+
+
+def _pair_density_sql(bins: int = 10) -> str:
+    parts = []
+    for t in TASKS:
+        src = _cleaned_sql(t)
+        cols = _NUMERIC[t]
+
+        def b(c):
+            return (f"CASE WHEN max_{c} = min_{c} THEN 0 ELSE least(floor(({c} - min_{c}) / ((max_{c} - min_{c}) / {bins})), "
+                    f"{bins - 1}) END")
+
+        rng = ", ".join(f"min({c})::DOUBLE AS min_{c}, max({c})::DOUBLE AS max_{c}" for c in cols)
+        for i, a in enumerate(cols):
+            for c2 in cols[i + 1:]:
+                parts.append(
+                    f"SELECT '{t}' AS task, '{a}' AS feature_a, '{c2}' AS feature_b, target, CAST({b(a)} AS INTEGER) AS bin_a, "
+                    f"CAST({b(c2)} AS INTEGER) AS bin_b, count(*) AS count FROM ({src}), (SELECT {rng} FROM ({src})) "
+                    f"WHERE {a} IS NOT NULL AND {c2} IS NOT NULL GROUP BY ALL")
+    return " UNION ALL ".join(parts)
+
+
+PAIR_DENSITY_SQL = _pair_density_sql()

@@ -405,3 +405,20 @@ def _pair_density_sql(bins: int = 10) -> str:
 
 
 PAIR_DENSITY_SQL = _pair_density_sql()
+
+
+def _kde_sql(points: int = 100) -> str:
+    longs = " UNION ALL ".join(
+        f"SELECT '{t}' AS task, '{c}' AS feature, target, CAST({c} AS DOUBLE) AS v FROM ({_cleaned_sql(t)}) "
+        f"WHERE {c} IS NOT NULL" for t in TASKS for c in _NUMERIC[t])
+    return f"""WITH l AS ({longs}),
+s AS (SELECT task, feature, target, count(*) AS n, stddev_samp(v) * pow(count(*), -0.2) AS b, min(v) AS vmin,
+             max(v) AS vmax FROM l GROUP BY ALL HAVING count(*) >= 2 AND stddev_samp(v) > 0),
+g AS (SELECT s.*, i AS point, (vmin - 3 * b) + i * ((vmax + 3 * b) - (vmin - 3 * b)) / {points - 1} AS x
+      FROM s, range(0, {points}) t(i))
+SELECT g.task, g.feature, g.target, CAST(g.point AS INTEGER) AS point, g.x,
+  sum(exp(-((g.x - l.v) / g.b) * ((g.x - l.v) / g.b) / 2)) / (any_value(g.n) * any_value(g.b) * sqrt(2 * pi())) AS density
+FROM g JOIN l USING (task, feature, target) GROUP BY g.task, g.feature, g.target, g.point, g.x"""
+
+
+CLASS_KDE_SQL = _kde_sql()

@@ -181,3 +181,47 @@ def _derived_features_sql() -> str:
 
 
 DERIVED_FEATURES_SQL = _derived_features_sql()
+
+
+def _num_text_sql(x: str) -> str:
+    return (f"CASE WHEN {x} IS NULL THEN NULL WHEN {x} = floor({x}) AND abs({x}) < 1e15 "
+            f"THEN CAST(CAST({x} AS BIGINT) AS VARCHAR) ELSE CAST({x} AS VARCHAR) END")
+
+
+def _preprocess_state_sql() -> str:
+    from .profiling import _cleaned_sql
+
+    # Feature roles per task as listed in task_specs, used only to state the check below.
+    roles = {
+        "heart": (["age", "trestbps", "chol", "thalach", "oldpeak", "ca"],
+                  ["sex", "cp", "fbs", "restecg", "exang", "slope", "thal"]),
+        "diabetes": (["pregnancies", "glucose", "blood_pressure", "skin_thickness", "insulin", "bmi",
+                      "diabetes_pedigree_function", "age"], []),
+        "ckd": (["age", "bp", "bgr", "bu", "sc", "sod", "pot", "hemo", "pcv", "wbcc", "rbcc"],
+                ["sg", "al", "su", "rbc", "pc", "pcc", "ba", "htn", "dm", "cad", "appet", "pe", "ane"]),
+        "liver": (["age", "tb", "db", "alkphos", "sgpt", "sgot", "tp", "alb", "ag_ratio"], ["gender"]),
+    }
+    text_cols = {"rbc", "pc", "pcc", "ba", "htn", "dm", "cad", "appet", "pe", "ane", "gender"}
+    parts = []
+    for t in TASKS:
+        src = _cleaned_sql(t)
+        num, cat = roles[t]
+        for c in num:
+            x = f"CAST({c} AS DOUBLE)"
+            parts.append(
+                f"SELECT '{t}' AS task, '{c}' AS feature, 'numeric' AS kind, {_num_text_sql('m')} AS fill, "
+                f"q1 - 1.5 * (q3 - q1) AS lo, q3 + 1.5 * (q3 - q1) AS hi, NULL::VARCHAR[] AS categories FROM ("
+                f"SELECT m, quantile_cont(coalesce({x}, m), 0.25) AS q1, quantile_cont(coalesce({x}, m), 0.75) AS q3 "
+                f"FROM ({src}), (SELECT quantile_cont({x}, 0.5) AS m FROM ({src})) GROUP BY m)")
+        for c in cat:
+            as_text = c if c in text_cols else _num_text_sql(f"CAST({c} AS DOUBLE)")
+            parts.append(
+                f"SELECT '{t}' AS task, '{c}' AS feature, 'categorical' AS kind, "
+                f"(SELECT {as_text} FROM ({src}) WHERE {c} IS NOT NULL GROUP BY {c} ORDER BY count(*) DESC, {c} LIMIT 1) "
+                f"AS fill, NULL::DOUBLE AS lo, NULL::DOUBLE AS hi, "
+                f"(SELECT list({as_text} ORDER BY {c}) FROM (SELECT DISTINCT {c} FROM ({src}) WHERE {c} IS NOT NULL)) "
+                f"AS categories")
+    return " UNION ALL ".join(parts)
+
+
+PREPROCESS_STATE_SQL = _preprocess_state_sql()

@@ -30,7 +30,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ..session import materialize
+from ..session import stored
 from .components import connected_components
 from .textbytes import NOT_SPACE, flat, lower, mix, rolling, shingles, slices, span_hash, words
 
@@ -151,12 +151,12 @@ class Bitmaps:
 
 def links(group: np.ndarray, n: np.ndarray, maps: Bitmaps, percent: int,
           decide: Callable[[int, int], bool] | None = None) -> list[tuple[int, int]]:
-    """Enough linked pairs to connect all that are linked within their group.
+    """(row, first row it is connected with) for all rows that links connect within their group.
 
     Rows are sorted by group and size. Pairs meet by growing distance in that order; those that are
     connected already are skipped. Without ``decide`` the bitmaps' bound is the verdict.
     """
-    root, out = np.arange(len(n)), []
+    root = np.arange(len(n))
     low = np.arange(len(n))
     for distance in range(1, len(n)):
         low = low[: np.searchsorted(low, len(n) - distance)]
@@ -179,13 +179,13 @@ def links(group: np.ndarray, n: np.ndarray, maps: Bitmaps, percent: int,
                     s = root[s]
                 if r != s and (decide is None or decide(i, j)):
                     root[max(r, s)] = min(r, s)
-                    out.append((i, j))
         while (root[root] != root).any():
             root = root[root]
-    return out
+    moved = np.flatnonzero(root != np.arange(len(n)))
+    return list(zip(root[moved].tolist(), moved.tolist()))
 
 
-def _whole_groups(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.Table]:
+def whole_groups(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.Table]:
     """Sorted rows in portions that end where a group (the first column) ends."""
     held: list[pa.RecordBatch] = []
     for batch in batches:
@@ -251,7 +251,7 @@ def near_duplicate_groups(docs: DataFrame, words_per_shingle: int = 5, percent:
                     "shingle": np.concatenate(first).view(np.int64),
                     "key": np.repeat(part.column(0).to_numpy(), [len(s) for s in first])})
 
-    described = materialize(texts.mapInArrow(sizes, "key long, doc_id long, n long, bits binary"))
+    described = stored(texts.mapInArrow(sizes, "key long, doc_id long, n long, bits binary"))
     members = described.where("n > 0").groupBy("key").agg(
         F.min("doc_id").alias("doc_id"), F.max("n").alias("n"), F.first("bits").alias("bits"))
     opened = texts.select("key", "text").mapInArrow(prefixes, "shingle long, key long")
@@ -261,11 +261,11 @@ def near_duplicate_groups(docs: DataFrame, words_per_shingle: int = 5, percent:
     met = _blocks(met.join(members.select("key", "n", "bits"), "key"), "shingle", "rows", "key").select("tile", "n", "key", "bits")
 
     def candidates(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for rows in _whole_groups(batches):
+        for rows in whole_groups(batches):
             tile, n, key = (rows.column(c).to_numpy() for c in range(3))
             yield _edges(key, links(tile, n, Bitmaps(rows.column(3).to_pylist()), percent))
 
-    families = materialize(connected_components(
+    families = stored(connected_components(
         met.repartition("tile").sortWithinPartitions("tile", "n", "key").mapInArrow(candidates, _EDGES)))
     rows = families.groupBy("component").agg(F.count("*").alias("rows"))
     needed = families.join(rows, "component").toDF("family", "key", "rows").join(members.select("key", "n", "doc_id"), "key")
@@ -274,7 +274,7 @@ def near_duplicate_groups(docs: DataFrame, words_per_shingle: int = 5, percent:
                            "family", "rows", "key").select("tile", "n", "key", "text")
 
     def decide(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for rows in _whole_groups(batches):
+        for rows in whole_groups(batches):
             tile, n, key = (rows.column(c).to_numpy() for c in range(3))
             sets = [in_order(s, levels) for part in rows.to_batches() for piece in slices(part, 3)
                     for s in shingle_sets(piece.column(3), words_per_shingle)]

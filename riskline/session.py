@@ -35,7 +35,7 @@ def checkpoint_dir(spark: SparkSession) -> str:
     """The shared checkpoint folder named by the cluster, or a fresh local one when unset.
 
     On a cluster spark.checkpoint.dir must point at shared storage; a local folder is
-    only created for sessions (tests, single machines) that leave it unset.
+    only created for sessions on a single machine that leave it unset.
     """
     sc = spark.sparkContext
     current = sc.getCheckpointDir()
@@ -45,6 +45,8 @@ def checkpoint_dir(spark: SparkSession) -> str:
     if configured:
         sc.setCheckpointDir(configured)
         return configured
+    if not sc.master.split("[")[0] == "local":
+        raise ValueError("set spark.checkpoint.dir to a folder that the driver and all executors share")
     local = tempfile.mkdtemp(prefix="riskline-ckpt-")
     sc.setCheckpointDir(local)
     return local
@@ -68,3 +70,11 @@ def materialize(df):
     shared checkpoint folder (never a local one on a cluster, never executor-local storage)."""
     checkpoint_dir(df.sparkSession)
     return df.checkpoint(eager=True)
+
+
+def stored(df, name: str = "table"):
+    """Write a table to the shared folder as Parquet and read it back: lineage, constraints and all
+    earlier plans end there, and later jobs read only the columns they need."""
+    path = f"{scratch_path(df.sparkSession, name)}/data"
+    df.write.parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)

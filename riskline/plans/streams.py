@@ -6,6 +6,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from ..operators.logbook import read_log
 from ..session import scratch_path
 from ..sources.tables import TASKS
 from ..streaming import jobs
@@ -25,7 +26,8 @@ def stream_monitor(spark: SparkSession, root: str, work: str | None = None) -> D
 
 
 def stream_score_requests(spark: SparkSession, root: str, work: str | None = None) -> DataFrame:
-    """Score the request stream with bundles trained on the task tables; read back the log."""
+    """Score the request stream with bundles trained on the task tables; read back the log,
+    which dates each prediction by its request's arrival."""
     work = work or scratch_path(spark, "scoring")
     sp = specs(spark, root)
     bundles, dists = {}, {}
@@ -36,6 +38,7 @@ def stream_score_requests(spark: SparkSession, root: str, work: str | None = Non
         dists[t] = wide.select(F.lit(t).alias("task"), b.detector.distance().alias("distance"))
     src = jobs.source_path(root, "score_requests")
     jobs.run_scoring(spark, src, f"{work}/checkpoint", f"{work}/log", f"{work}/quarantine", bundles, sp, dists)
-    log = spark.read.option("basePath", f"{work}/log").parquet(f"{work}/log/batch=*")
-    return log.select("request_id", "task", "probability", "predicted_label", "risk_level", "probability_low",
-                      "probability_high", "out_of_distribution", "novelty_score", "logged_at")
+    return read_log(spark, f"{work}/log").select(
+        F.col("id").alias("request_id"), F.col("disease_key").alias("task"), "probability", "predicted_label",
+        "risk_level", "probability_low", "probability_high", "out_of_distribution", "novelty_score",
+        F.col("ts").alias("logged_at"))

@@ -44,43 +44,57 @@ def run_monitor(spark: SparkSession, source: str, checkpoint: str, sink: str) ->
     q.awaitTermination()
 
 
+def _not_stored(batch: DataFrame, path: str, id_col: str) -> DataFrame:
+    """Rows whose request is not yet in the table at ``path``; only the batch's arrival days are read."""
+    spark = batch.sparkSession
+    folder = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
+    if not folder.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).exists(folder):
+        return batch
+    days = [r.day for r in batch.select("day").distinct().collect()]
+    stored = spark.read.schema(f"{id_col} BIGINT, day DATE").parquet(path).where(F.col("day").isin(days))
+    return batch.join(stored.select(F.col(id_col).alias("request_id")), "request_id", "left_anti")
+
+
 def run_scoring(spark: SparkSession, source: str, checkpoint: str, log_path: str, quarantine_path: str,
-                bundles: dict, specs: dict, train_distances: dict[str, DataFrame],
-                watermark: str = "3 days") -> None:
-    """Score requests as they arrive.
-
-    Replays (same request_id and arrival time) are dropped with watermark-bounded state. Each
-    micro-batch is validated in one projection; invalid requests go to the quarantine table with
-    their reason, valid ones are scored with the task's bundle and appended to the log,
-    partitioned by task and day. Output folders are keyed by batch id, so a batch replayed after
-    a failure overwrites its own output instead of adding rows.
+                bundles: dict, specs: dict, train_distances: dict[str, DataFrame]) -> None:
+    """Score requests as they arrive, however late their file comes.
+
+    A replay carries its original's arrival time, so it is found within its micro-batch or among the
+    stored rows of that arrival day; no watermark drops anything. Invalid requests go to the
+    quarantine table with their reason. Valid ones are scored with the task's bundle and appended
+    to the prediction log in its own schema, by task and arrival day. A batch that runs again after a
+    failure finds what it had stored and adds only the rest.
     """
     use_utc(spark)
-    stream = (spark.readStream.schema(SCORE_REQUESTS_SCHEMA).parquet(source)
-              .withWatermark("received_at", watermark).dropDuplicates(["request_id", "received_at"]))
+    stream = spark.readStream.schema(SCORE_REQUESTS_SCHEMA).parquet(source)
 
     def write(batch: DataFrame, batch_id: int) -> None:
-        enc = materialize(rq.encode(batch, specs))
+        day = F.coalesce(F.to_date("received_at"), F.lit("1970-01-01").cast("date"))
+        fresh = batch.dropDuplicates(["request_id"]).withColumn("day", day)
+        fresh = materialize(_not_stored(_not_stored(fresh, log_path, "id"), quarantine_path, "request_id"))
+        enc = materialize(rq.encode(fresh.drop("day"), specs)).withColumn("day", day)
         bad = enc.where(F.col("reason").isin("unknown_task", "bad_json", "missing_fields", "bad_value"))
-        bad.select("request_id", "reason", "received_at", "payload").write.mode("overwrite").parquet(
-            f"{quarantine_path}/batch={batch_id}")
+        bad.select("request_id", "reason", "received_at", "payload", "day").write.mode("append").partitionBy("day").parquet(
+            quarantine_path)
         good = enc.where(F.col("reason").isin("ok", "out_of_range"))
         parts = []
         for task, bundle in bundles.items():
-            vals = rq.field_values(good, specs[task]).join(good.select("request_id", "payload", "received_at"),
-                                                           "request_id")
-            scored = bundle.score(vals, keep=("request_id", "payload"))
+            vals = rq.field_values(good, specs[task]).join(
+                good.select("request_id", "payload", "received_at", "day"), "request_id")
+            scored = bundle.score(vals, keep=("request_id", "payload", "received_at", "day"))
             scored = mt.share_below(scored.withColumn("task", F.lit(task)), train_distances[task], ["task"],
                                     "distance", positive_bucket)
             parts.append(scored.select(
-                "request_id", "task", "probability", "predicted_label", "risk_level", "probability_low",
-                "probability_high", "out_of_distribution", F.col("share_below").alias("novelty_score"),
-                F.current_timestamp().alias("logged_at"), F.col("payload").alias("input_json")))
+                F.col("request_id").alias("id"), F.col("received_at").alias("ts"),
+                F.lit(specs[task].display_name).alias("disease_display_name"), "probability", "predicted_label",
+                "risk_level", F.greatest("probability", 1 - F.col("probability")).alias("confidence"),
+                F.col("payload").alias("input_json"), "probability_low", "probability_high",
+                F.lit(bundle.threshold).cast("double").alias("decision_threshold"), "out_of_distribution",
+                F.col("share_below").alias("novelty_score"), F.col("task").alias("disease_key"), "day"))
         out = parts[0]
         for p in parts[1:]:
             out = out.unionByName(p)
-        (out.withColumn("day", F.to_date("logged_at")).write.mode("overwrite")
-         .partitionBy("task", "day").parquet(f"{log_path}/batch={batch_id}"))
+        out.write.mode("append").partitionBy("disease_key", "day").parquet(log_path)
 
     q = (stream.writeStream.option("checkpointLocation", checkpoint).foreachBatch(write)
          .trigger(availableNow=True).start())

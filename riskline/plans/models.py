@@ -15,16 +15,17 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ..functions.exprs import risk_level
+from ..operators import logistic as lg
 from ..operators import metrics as mt
 from ..operators import models as md
 from ..operators import novelty as nv
 from ..operators import preprocessing as pp
 from ..operators.cleaning import normalise, union_all
 from ..operators.splitting import stratified_kfold
-from ..session import materialize, scratch_path
+from ..session import materialize, scratch_path, stored
 from ..sources.tables import TASKS, read_raw
 from ..specs import TaskSpec
-from .common import specs
+from .common import per_task_concurrent, specs
 from .preprocess import fitted, standardize_params
 
 log = logging.getLogger(__name__)
@@ -52,15 +53,27 @@ def _folds(table: DataFrame) -> list[int]:
     return sorted(r[0] for r in table.where(F.col("fold") >= 0).select("fold").distinct().collect())
 
 
+def logistic_rows(spark: SparkSession, root: str) -> DataFrame:
+    """Processed rows of all tasks as the shared-pass fits take them: inner folds for train rows, -1 for test rows."""
+    def one(t):
+        spec, state, rows = fitted(spark, root, t)
+        train = rows.where(F.col("split") == "train").select("record_id", "target", F.lit(t).alias("task"))
+        folds = stratified_kfold(train, ["task"], INNER_FOLDS).select("record_id", "fold")
+        wide = pp.transform(rows, spec, state, keep=("record_id", "target"))
+        return wide.join(folds, "record_id", "left").select(
+            F.lit(t).alias("problem"), "record_id", "target", F.coalesce("fold", F.lit(lg.TEST_FOLD)).alias("fold"),
+            F.array(*[F.col(f).cast("double") for f in spec.features]).alias("features"))
+
+    return stored(union_all(per_task_concurrent(one)), "logistic-rows")
+
+
 def oof_scores(spark: SparkSession, root: str) -> DataFrame:
     """Every train record scored by a logistic model (C = 1) fitted on the other folds."""
-    out = []
-    for t in TASKS:
-        _, _, _, table, _ = model_table(spark, root, t)
-        train = table.where(F.col("split") == "train")
-        s = md.cross_val_scores("logreg", {"C": DEFAULT_C}, train, "fold", _folds(table))
-        out.append(s.select(F.lit(t).alias("task"), "record_id", "fold", "target", "probability"))
-    return union_all(out)
+    rows = logistic_rows(spark, root).where(F.col("fold") != lg.TEST_FOLD)
+    folds = rows.select("problem", "fold").distinct().collect()
+    scorers = lg.fit_all(rows, [lg.Fit(r.problem, r.fold, DEFAULT_C) for r in folds])
+    return lg.score_all(rows, scorers).select(F.col("problem").alias("task"), "record_id",
+                                              F.col("held_out").alias("fold"), "target", "probability")
 
 
 RFF_DIM = 200
@@ -87,7 +100,6 @@ def random_fourier(table: DataFrame, d: int, dim: int = RFF_DIM, seed: int = 42)
 
 
 GRIDS = {
-    "logreg": [{"C": c} for c in md.LOGISTIC_C],
     "forest": md.FOREST_GRID,
     "svm": [{"C": c} for c in md.SVM_C],
 }
@@ -112,11 +124,15 @@ def _choice(spark, root, task: str, name: str):
 def grid_search(spark: SparkSession, root: str, model_names=("logreg",)) -> DataFrame:
     """Mean inner 5-fold AUC of each candidate per task and model, and the chosen one."""
     rows = []
+    if "logreg" in model_names:
+        for t, means in lg.penalty_scores(logistic_rows(spark, root), md.LOGISTIC_C).items():
+            chosen = lg.choose_penalty(means, DEFAULT_C, tol=0.0)
+            rows += [(t, "logreg", md.params_text({"C": c}), means.get(c), c == chosen) for c in md.LOGISTIC_C]
     for t in TASKS:
         for name in model_names:
-            _, chosen, results = _choice(spark, root, t, name)
-            for params, a in results:
-                rows.append((t, name, md.params_text(params), a, params == chosen))
+            if name != "logreg":
+                _, chosen, results = _choice(spark, root, t, name)
+                rows += [(t, name, md.params_text(params), a, params == chosen) for params, a in results]
     return spark.createDataFrame(rows, "task STRING, model STRING, params STRING, mean_auc DOUBLE, chosen BOOLEAN")
 
 
@@ -132,7 +148,11 @@ def _fit_chosen(spark: SparkSession, root: str, name: str) -> DataFrame:
 
 def fit_logistic(spark: SparkSession, root: str) -> DataFrame:
     """Standardised L2 logistic regression per task, C chosen by inner CV AUC; test-row probabilities."""
-    return _fit_chosen(spark, root, "logreg")
+    rows = logistic_rows(spark, root)
+    means = lg.penalty_scores(rows, md.LOGISTIC_C)
+    final = lg.fit_all(rows, [lg.Fit(t, lg.TEST_FOLD, lg.choose_penalty(m, DEFAULT_C, tol=0.0)) for t, m in means.items()])
+    return lg.score_all(rows.where(F.col("fold") == lg.TEST_FOLD), final).select(
+        F.col("problem").alias("task"), "record_id", "target", "probability")
 
 
 def fit_forest(spark: SparkSession, root: str) -> DataFrame:

@@ -154,18 +154,18 @@ def test_cv_plus_bisection_matches_brute_force(spark):
     oof_rows, inner_rows = [], []
     for i in range(37):
         k = i % 3
-        oof_rows.append(("t", 0, i, int(rng.integers(0, 2)), k, float(np.round(rng.uniform(), 3))))
+        oof_rows.append(("t", 0, 0, i, int(rng.integers(0, 2)), k, float(np.round(rng.uniform(), 3))))
     for r in range(6):
         for k in range(3):
-            inner_rows.append(("t", 0, 1000 + r, k, float(np.round(rng.uniform(), 3))))
-    oof = spark.createDataFrame(oof_rows, "task STRING, fold INT, record_id LONG, target INT, inner INT, probability DOUBLE")
-    test_inner = spark.createDataFrame(inner_rows, "task STRING, fold INT, record_id LONG, inner INT, probability DOUBLE")
+            inner_rows.append(("t", 0, 0, 1000 + r, k, float(np.round(rng.uniform(), 3))))
+    oof = spark.createDataFrame(oof_rows, "task STRING, repeat INT, fold INT, record_id LONG, target INT, inner INT, probability DOUBLE")
+    test_inner = spark.createDataFrame(inner_rows, "task STRING, repeat INT, fold INT, record_id LONG, inner INT, probability DOUBLE")
     got = {r.record_id: (r.low, r.high) for r in _cv_plus_sets(oof, test_inner).collect()}
     n = len(oof_rows)
     k_lo, k_hi = int(np.floor(0.1 * (n + 1))), int(np.ceil(0.9 * (n + 1)))
     for r in range(6):
-        mu = {k: p for (_, _, rid, k, p) in inner_rows if rid == 1000 + r}
-        lows = sorted(mu[k] - abs(y - p) for (_, _, _, y, k, p) in oof_rows)
-        highs = sorted(mu[k] + abs(y - p) for (_, _, _, y, k, p) in oof_rows)
+        mu = {k: p for (_, _, _, rid, k, p) in inner_rows if rid == 1000 + r}
+        lows = sorted(mu[k] - abs(y - p) for (_, _, _, _, y, k, p) in oof_rows)
+        highs = sorted(mu[k] + abs(y - p) for (_, _, _, _, y, k, p) in oof_rows)
         lo, hi = got[1000 + r]
         assert abs(lo - lows[k_lo - 1]) < 1e-9 and abs(hi - highs[k_hi - 1]) < 1e-9

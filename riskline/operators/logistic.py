@@ -38,13 +38,16 @@ class Scorer:
     scale: np.ndarray
     weights: np.ndarray
 
-    def margin(self, x: np.ndarray) -> np.ndarray:
-        return design(x, self.mean, self.scale) @ self.weights
 
+def standardiser(mean: np.ndarray, scale: np.ndarray):
+    """x -> its standardised columns and a column of ones. The function travels to the workers by value, so
+    they need not have this package installed."""
 
-def design(x: np.ndarray, mean: np.ndarray, scale: np.ndarray) -> np.ndarray:
-    z = np.nan_to_num((x - mean) / scale, nan=0.0)
-    return np.hstack([z, np.ones((len(z), 1))])
+    def design(x: np.ndarray) -> np.ndarray:
+        z = np.nan_to_num((x - mean) / scale, nan=0.0)
+        return np.hstack([z, np.ones((len(z), 1))])
+
+    return design
 
 
 def _summed(rows: DataFrame, partial, key: str) -> dict:
@@ -111,17 +114,19 @@ def fit_all(rows: DataFrame, fits: list[Fit], max_steps: int = 60, tol: float =
             return scorers
         by_problem: dict = {}
         for i, f in enumerate(active):
-            by_problem.setdefault(f.problem, {}).setdefault(f.held_out, []).append((i, scorers[f]))
+            s = scorers[f]
+            held = by_problem.setdefault(f.problem, {}).setdefault(f.held_out, (standardiser(s.mean, s.scale), []))
+            held[1].append((i, s.weights))
 
         def partial(batch, groups=by_problem):
             for problem, part in batch.groupby("problem"):
                 fold, y = part["fold"].to_numpy(), part["target"].to_numpy(dtype=float)
                 x = np.stack(part["features"]).astype(float)
-                for held_out, members in groups.get(problem, {}).items():
+                for held_out, (design, members) in groups.get(problem, {}).items():
                     use = (fold != held_out) & (fold != TEST_FOLD)
-                    z, t = design(x[use], members[0][1].mean, members[0][1].scale), y[use]
-                    for i, scorer in members:
-                        m = z @ scorer.weights
+                    z, t = design(x[use]), y[use]
+                    for i, weights in members:
+                        m = z @ weights
                         p = 0.5 * (1 + np.tanh(m / 2))
                         hessian = (z * (p * (1 - p))[:, None]).T @ z
                         yield i, np.concatenate([[np.sum(np.logaddexp(0, m) - t * m)], z.T @ (p - t), hessian.ravel()])
@@ -156,7 +161,7 @@ def score_all(rows: DataFrame, scorers: dict[Fit, Scorer], test_rows: bool = Fal
     problem that left its fold out or, with ``test_rows``, every test row by all fits of its problem."""
     by_problem: dict = {}
     for f, s in scorers.items():
-        by_problem.setdefault(f.problem, []).append((f, s))
+        by_problem.setdefault(f.problem, []).append((f.held_out, f.c, standardiser(s.mean, s.scale), s.weights))
     columns = ["problem", "record_id", "target", "held_out", "c", "probability", "log_loss"]
 
     def score(batches):
@@ -165,11 +170,11 @@ def score_all(rows: DataFrame, scorers: dict[Fit, Scorer], test_rows: bool = Fal
                 if test_rows and fold != TEST_FOLD:
                     continue
                 x, y = np.stack(part["features"]).astype(float), part["target"].to_numpy(dtype=float)
-                for f, s in by_problem.get(problem, []):
-                    if test_rows or f.held_out == fold:
-                        m = s.margin(x)
+                for held_out, c, design, weights in by_problem.get(problem, []):
+                    if test_rows or held_out == fold:
+                        m = design(x) @ weights
                         yield part[["problem", "record_id", "target"]].assign(
-                            held_out=f.held_out, c=f.c, probability=0.5 * (1 + np.tanh(m / 2)),
+                            held_out=held_out, c=c, probability=0.5 * (1 + np.tanh(m / 2)),
                             log_loss=np.logaddexp(0, m) - y * m)[columns]
 
     return rows.select("problem", "fold", "record_id", "target", "features").mapInPandas(

@@ -6,7 +6,7 @@ import numpy as np
 from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.functions import array_to_vector
 
-from riskline.operators.logistic import Fit, choose_penalty, design, fit_all, score_all
+from riskline.operators.logistic import Fit, choose_penalty, fit_all, score_all, standardiser
 
 
 def sample(spark, n=240):
@@ -29,7 +29,7 @@ def test_gradient_is_zero_and_test_rows_are_unseen(spark):
         use = (fold >= 0) & (fold != f.held_out)
         np.testing.assert_allclose(s.mean, x[use].mean(axis=0))
         np.testing.assert_allclose(s.scale, x[use].std(axis=0))
-        z = design(x[use], s.mean, s.scale)
+        z = standardiser(s.mean, s.scale)(x[use])
         p = 1 / (1 + np.exp(-z @ s.weights))
         np.testing.assert_allclose(f.c * z.T @ (p - y[use]) + np.append(s.weights[:-1], 0), 0, atol=1e-7)
 

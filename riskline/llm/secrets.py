@@ -5,7 +5,7 @@ hexadecimal strings. Beyond them, any long unbroken string of letters, digits an
 candidate. A window slides over it; the window's Shannon entropy changes only by the counts of
 the character that leaves and the one that enters. A candidate whose highest entropy reaches the
 bar of its character class is reported, unless an allow-listed form (a UUID, words joined by
-marks) explains it or a known form already covers it.
+marks) explains it. Where known forms cover part of a candidate, what is left of it is judged.
 
 Every text is judged by itself: no shuffle, no Python. Places are code points from 0, ends are
 exclusive. Null and empty texts hold nothing and are kept; repeated rows are reported each.
@@ -94,6 +94,18 @@ def _random_looking(string: Column) -> Column:
     return mixed & ~allowed & (window_entropy(string) >= bar)
 
 
+def _outside(span: Column, known: Column) -> Column:
+    """The parts of ``span`` that no known span, sorted by start, covers, if a window fits in."""
+    def with_part(spans: Column, start: Column, end: Column) -> Column:
+        part = F.struct(start.alias("start"), span["rank"].alias("rank"), end.alias("end"))
+        return F.when(end - start >= WINDOW, F.array_append(spans, part)).otherwise(spans)
+
+    state = F.struct(span["start"].alias("at"), F.expr(_NO_SPANS).alias("spans"))
+    return F.aggregate(known, state, lambda s, k: F.struct(
+        F.greatest(s["at"], k["end"]).alias("at"), with_part(s["spans"], s["at"], k["start"]).alias("spans")),
+        lambda s: with_part(s["spans"], s["at"], span["end"]))
+
+
 def find_secrets(docs: DataFrame, text_col: str = "text", into: str = "secret_spans") -> DataFrame:
     """``docs`` with one more column: the spans (start, rank, end) by start, where rank counts FORMS and, last,
     strings found by entropy."""
@@ -109,8 +121,10 @@ def find_secrets(docs: DataFrame, text_col: str = "text", into: str = "secret_sp
         known: F.array_sort(F.concat(*names)),
         guessed: F.when(F.col(text).rlike(r"[A-Za-z0-9+/_=-]{%d}" % WINDOW),
                         _places(text, CANDIDATE, 0, WINDOW, len(FORMS))).otherwise(F.expr(_NO_SPANS))})
-    apart = F.filter(guessed, lambda g: ~F.exists(known, lambda k: (k["start"] < g["end"]) & (g["start"] < k["end"]))
-                     & _random_looking(F.substring(F.col(text), (g["start"] + 1).cast("int"), (g["end"] - g["start"]).cast("int"))))
+    left = F.flatten(F.transform(guessed, lambda g: _outside(g, F.filter(
+        known, lambda k: (k["start"] < g["end"]) & (g["start"] < k["end"])))))
+    apart = F.filter(left, lambda g: _random_looking(
+        F.substring(F.col(text), (g["start"] + 1).cast("int"), (g["end"] - g["start"]).cast("int"))))
     return df.withColumn(into, F.array_sort(F.concat(known, apart))).drop(text, known, guessed, *names)
 
 

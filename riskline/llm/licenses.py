@@ -1,4 +1,4 @@
-"""Find license notices in texts: exact phrases, and lines that contain a notice's words.
+"""Find license notices in texts: exact phrases, and lines or windows that contain a notice's words.
 
 Each line of a text is a set of words, each notice template another. A line matches when it holds
 at least ``CONTAINMENT`` of the template's words in any order, whatever stands between them. The
@@ -7,6 +7,9 @@ matching line must hold one of the template's few rarest words (prefix filter),
 (length filter), and after the first shared word enough of the template must be left (positional
 filter). Only lines that pass are compared.
 
+Notices are often wrapped. So windows of twice as many words as a template has are compared in the
+same way wherever they reach over a line's end: all windows around each of its rarest words.
+
 The templates are a short fixed list and travel to the texts; texts are not shuffled. Where the
 words found for one template include another's, only the better match explains the line. Null and empty texts match nothing;
 repeated rows are reported each; with no documents there are no rows.
@@ -102,12 +105,13 @@ class Notices:
         self.sets = [(label, np.sort(rank[np.unique(_known(np.array(hashes_of(text), np.uint64), vocabulary))]))
                      for label, text in templates]
         self.need = [ceil(least * len(s) - 1e-9) for _, s in self.sets]
+        self.window = [2 * len(hashes_of(text)) for _, text in templates]
         self.prefix = np.zeros(len(vocabulary), bool)
         for (_, s), need in zip(self.sets, self.need):
             self.prefix[s[: len(s) - need + 1]] = True
 
-    def match(self, line: np.ndarray, size: int) -> list[tuple[str, float]]:
-        """Labels and containment for a line with these known words (distinct ranks, sorted) and ``size`` words."""
+    def match(self, line: np.ndarray, size: int) -> list[tuple[str, float, set[int]]]:
+        """Labels, containment and shared words for a line with these known words (distinct ranks, sorted) and ``size`` words."""
         found = []
         for (label, notice), need in zip(self.sets, self.need):
             if size < need or len(line) < need:
@@ -118,12 +122,39 @@ class Notices:
             held = notice[np.isin(notice, line, assume_unique=True)]
             if len(held) >= need:
                 found.append((label, len(held) / len(notice), set(held.tolist())))
-        return sorted({(a, c) for a, c, s in found if not any(s < t or s == t and c < d for _, d, t in found)})
+        return [(a, c, s) for a, c, s in found if not _explained(c, s, found)]
+
+    def windows(self, k: int, rank: np.ndarray, hits: np.ndarray, low: np.ndarray, high: np.ndarray) -> Iterator[tuple]:
+        """The fullest window of template ``k`` around each hit, if it holds enough: (hit, first and last shared
+        word, shared words). The hits' texts reach from word ``low`` to ``high``."""
+        notice, need, size = self.sets[k][1], self.need[k], self.window[k]
+        place = np.full(len(self.rank) + 1, -1)  # the last one is for other words
+        place[notice] = np.arange(len(notice))
+        for start in range(0, len(hits), 4096):
+            part = slice(start, start + 4096)
+            at = hits[part, None] + np.arange(1 - size, size)
+            inside = (at >= low[part, None]) & (at < high[part, None])
+            word = np.where(inside, place[rank[np.clip(at, 0, len(rank) - 1)]], -1)
+            enough = (word >= 0).sum(axis=1) >= need
+            at, word = at[enough], word[enough]
+            held = np.zeros((len(at), size), np.int64)
+            for j in range(len(notice)):
+                seen = np.cumsum(np.pad(word == j, ((0, 0), (1, 0))), axis=1)
+                held += seen[:, size:] > seen[:, :size]
+            for i in np.flatnonzero((held >= need).any(axis=1)).tolist():
+                shared = held[i].argmax() + np.flatnonzero(word[i, held[i].argmax() :][:size] >= 0)
+                yield int(at[i, size - 1]), int(at[i, shared[0]]), int(at[i, shared[-1]]), set(notice[word[i, shared]].tolist())
+
+
+def _explained(containment: float, shared: set[int], others: list[tuple[str, float, set[int]]]) -> bool:
+    """Whether another match shares more words, or the same ones and has fewer left."""
+    return any(shared < t or shared == t and containment < d for _, d, t in others)
 
 
 def scan_licenses(docs: DataFrame, templates: tuple[tuple[str, str], ...] = TEMPLATES, phrases: dict[str, str] = PHRASES,
                   containment: float = CONTAINMENT, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
-    """One row per document row: phrase places, labels of both kinds, and the matching lines."""
+    """One row per document row: phrase places, labels of both kinds, and the matching lines;
+    a notice that is wrapped counts for the line it begins in."""
     texts = docs.selectExpr(f"cast(`{id_col}` as long) doc_id", f"cast(`{text_col}` as string) text")
     vocabulary = np.unique(np.array([h for _, text in templates for h in hashes_of(text)], np.uint64))
     notices = Notices(templates, vocabulary, word_frequencies(texts, vocabulary), containment)
@@ -137,6 +168,30 @@ def scan_licenses(docs: DataFrame, templates: tuple[tuple[str, str], ...] = TEMP
     return texts.mapInArrow(run, SCAN_SCHEMA)
 
 
+def _wrapped(notices: Notices, rank: np.ndarray, hits: np.ndarray, row: np.ndarray, first: np.ndarray, line: np.ndarray,
+             matches: dict[int, list[tuple[str, float, set[int]]]]) -> list[tuple[int, str, float]]:
+    """First word, label and containment of notices that reach over a line's end; ``matches`` are those within lines."""
+    found: list[tuple] = []
+    for k, ((label, notice), need) in enumerate(zip(notices.sets, notices.need)):
+        done = np.array([n for n, m in matches.items() if any(a == label for a, _, _ in m)], np.int64)
+        at = hits[np.isin(rank[hits], notice[: len(notice) - need + 1])]
+        at = at[~np.isin(line[at], done)]
+        found += [(hit, begin, end, label, len(shared) / len(notice), shared)
+                  for hit, begin, end, shared in notices.windows(k, rank, at, first[row[at]], first[row[at] + 1])
+                  if line[begin] != line[end]]
+    across: dict[int, list[tuple]] = {}
+    for match in found:
+        for n in np.unique(line[match[1] : match[2] + 1]).tolist():
+            across.setdefault(n, []).append(match)
+    kept: dict[tuple[int, str], float] = {}
+    for hit, begin, _, label, containment, shared in found:
+        n = int(line[hit])
+        others = matches.get(n, []) + [m[3:] for m in across[n] if m[1] <= hit <= m[2]]
+        if not _explained(containment, shared, others):
+            kept[begin, label] = max(containment, kept.get((begin, label), 0.0))
+    return [(begin, label, containment) for (begin, label), containment in sorted(kept.items())]
+
+
 def _scan(part: pa.RecordBatch, vocabulary: np.ndarray, notices: Notices, wanted: list[tuple[str, np.ndarray]]) -> pa.RecordBatch:
     hashes, row, line = _hashes(part.column(1))
     n = part.num_rows
@@ -155,13 +210,18 @@ def _scan(part: pa.RecordBatch, vocabulary: np.ndarray, notices: Notices, wanted
     rank = np.where(word >= 0, notices.rank[word], -1)
     hit = (rank >= 0) & notices.prefix[rank]
     blocks: dict[int, list[dict]] = {}
+    matches: dict[int, list[tuple[str, float, set[int]]]] = {}
     for k in np.unique(line[hit]).tolist():
         low, high = np.searchsorted(line, k), np.searchsorted(line, k, side="right")
         held = np.unique(rank[low:high])
         doc = int(row[low])
         number = k - int(line[first[doc]])
+        matches[k] = notices.match(held[held >= 0], high - low)
         blocks.setdefault(doc, []).extend({"line": number, "label": a, "containment": c}
-                                          for a, c in notices.match(held[held >= 0], high - low))
+                                          for a, c in sorted({(a, c) for a, c, _ in matches[k]}))
+    for at, label, containment in _wrapped(notices, rank, np.flatnonzero(hit), row, first, line, matches):
+        doc = int(row[at])
+        blocks.setdefault(doc, []).append({"line": int(line[at] - line[first[doc]]), "label": label, "containment": containment})
     base = [sorted(places.get(k, [])) for k in range(n)]
     more = [blocks.get(k, []) for k in range(n)]
     labels = [{a for _, a in b} for b in base]

@@ -2,7 +2,8 @@
 
 Two words are alike by the letter triples they share in order, where letters may stand between:
 the gap-weighted subsequence kernel. An insult with inserted letters, other endings or marks
-between its letters stays close to the one that was learnt. Landmark words (Nyström) give the
+between its letters stays close to the one that was learnt. Letters that stand alone between spaces
+are also read together, as one more word. Landmark words (Nyström) give the
 kernel a small coordinate system in which a support vector machine is trained: words of toxic
 sentences against words of clean ones. Since the kernel is a sum over letter triples, the machine
 folds into one table of triple weights, and whole texts are scored at the cost of a few lookups a
@@ -38,6 +39,8 @@ LANDMARKS = 160
 DECAY = 0.7
 #: Places of a triple's second and third letter after its first one.
 STEPS = ((1, 2), (1, 3), (2, 3), (1, 4), (2, 4), (3, 4))
+#: Long runs of single letters are read in stretches of twice as many letters, each this far after the last.
+STRETCH = 6
 THRESHOLD = 0.3
 #: Word scores from which a word counts as insulting, from mild to sure.
 CUTS = (0.2, 0.35, 0.5, 0.65, 0.8)
@@ -60,7 +63,8 @@ _START = 63
 
 def _triples(data: np.ndarray, starts: np.ndarray) -> tuple[Iterator, np.ndarray, np.ndarray]:
     """Letter triples of all words: (their ids, their weight, the place of their first letter) for each
-    step; where each word's letters begin (after a mark for its start); and the word's row."""
+    step; how many letters each word has, with a mark for its start; and the word's row. Words read from
+    single letters come last."""
     data = lower(data)
     begin, _, row = words(data, starts, NOT_SPACE)
     letters = _CODES[data]
@@ -70,16 +74,58 @@ def _triples(data: np.ndarray, starts: np.ndarray) -> tuple[Iterator, np.ndarray
     word = np.searchsorted(word_at, kept, side="right") - 1
     letters = letters[kept]
     first = np.searchsorted(kept, word_at)
+    sizes = np.diff(np.append(first, len(letters)))
+    more, more_word, more_row = _spelled(letters, first, sizes, row)
+    letters, word = np.append(letters, more), np.append(word, more_word + len(row))
+    sizes, row = np.append(sizes, np.bincount(more_word, minlength=len(more_row))), np.append(row, more_row)
 
     def steps() -> Iterator[tuple[np.ndarray, float, np.ndarray]]:
         for second, third in STEPS:
             at = np.flatnonzero(word[:-third] == word[third:])
             yield (letters[at] * _LETTERS + letters[at + second]) * _LETTERS + letters[at + third], DECAY ** third, word[at]
 
-    sizes = np.diff(np.append(first, len(letters)))
     return steps(), sizes, row
 
 
+def _spelled(letters: np.ndarray, first: np.ndarray, sizes: np.ndarray, row: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Words spelled in single letters: their letters after a start mark, the word of each letter, and each word's row.
+
+    Words of marks alone do not end a run of letters."""
+    some = np.flatnonzero(sizes > 1)
+    single = sizes[some] == 2
+    follows = np.zeros(len(some), bool)
+    follows[1:] = single[1:] & single[:-1] & (row[some[1:]] == row[some[:-1]])
+    some, follows = some[single], follows[single]
+    begin = np.flatnonzero(~follows)
+    size = np.diff(np.append(begin, len(some)))
+    run = np.repeat(np.arange(len(begin)), size)
+    place = np.arange(len(some)) - begin[run]
+    # Each letter belongs to the stretch that begins last before it and to the one before that.
+    pieces = np.where(size > 1, np.maximum(-(-size // STRETCH) - 1, 1), 0)
+    piece = np.concatenate([place // STRETCH, place // STRETCH - 1])
+    letter = np.tile(np.arange(len(some)), 2)
+    valid = (piece >= 0) & (piece < pieces[run[letter]])
+    number = (np.cumsum(pieces) - pieces)[run[letter[valid]]] + piece[valid]
+    order = np.lexsort((letter[valid], number))
+    number, letter = number[order], some[letter[valid][order]]
+    opens = np.searchsorted(number, np.arange(pieces.sum()))
+    return (np.insert(letters[first[letter] + 1], opens, _START), np.insert(number, opens, np.arange(len(opens))),
+            row[letter[opens]])
+
+
+def _spelled_words(found: list[str]) -> list[str]:
+    """The words that ``_spelled`` reads, from a text's words without the marks around them."""
+    out, run = [], []
+    for w in [*filter(None, found), "end"]:
+        if len(w) == 1 and w < "\u0800":
+            run.append(w)
+        elif run:
+            if len(run) > 1:
+                out += ["".join(run[k : k + 2 * STRETCH]) for k in range(0, max(len(run) - STRETCH, 1), STRETCH)]
+            run = []
+    return out
+
+
 def _norm(sizes: np.ndarray) -> np.ndarray:
     """What a word's sums are divided by, so that long words weigh no more than short ones."""
     total = np.zeros(len(sizes))
@@ -227,7 +273,8 @@ def fit_toxicity(docs: DataFrame, labels: DataFrame, usable: Column | None = Non
     def count_words(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for text, toxic in zip(batch.column(0).to_pylist(), batch.column(1).to_pylist()):
-                found = sorted({w.strip("\"'().,;:!?$%&*#|") for w in text.lower().split()} - {""})
+                found = [w.strip("\"'().,;:!?$%&*#|") for w in text.lower().split()]
+                found = sorted({*found, *_spelled_words(found)} - {""})
                 yield pa.RecordBatch.from_pydict({"word": found, "toxic": pa.array([toxic] * len(found), pa.int32())})
 
     learnt = (texts.where(half == 0).select("text", "toxic").mapInArrow(count_words, "word string, toxic int")

@@ -151,9 +151,16 @@ def _listed(spans: Column) -> Column:
 
 def secret_spans(spark: SparkSession, root: str) -> DataFrame:
     """Where secrets stand in every document: counts of the known forms and all spans."""
-    found = find_secrets(spark.read.parquet(f"{root}/documents.parquet").select("doc_id", "text"))
+    return summarise_secrets(spark.read.parquet(f"{root}/documents.parquet").select("doc_id", "text"))
+
+
+def _number_of(rank: int) -> Column:
+    return F.size(F.filter("secret_spans", lambda s: s["rank"] == rank)).cast("long")
+
+
+def summarise_secrets(docs: DataFrame) -> DataFrame:
+    """Per document (doc_id, text): how often each known form occurs, a digest of the known spans, and all spans."""
+    found = find_secrets(docs)
     known = F.filter("secret_spans", lambda s: s["rank"] < len(FORMS))
-    count = {f"n_{kind}": F.size(F.filter("secret_spans", lambda s, rank=rank: s["rank"] == rank)).cast("long")
-             for rank, (kind, *_) in enumerate(FORMS)}
-    return found.select("doc_id", *[c.alias(name) for name, c in count.items()],
+    return found.select("doc_id", *[_number_of(rank).alias(f"n_{kind}") for rank, (kind, *_) in enumerate(FORMS)],
                         F.sha2(_listed(known), 256).alias("base_sha256"), _listed(F.col("secret_spans")).alias("spans"))

@@ -17,7 +17,8 @@ SLICE_BYTES = 2 << 20
 
 _ODD = 0x9E3779B97F4A7C15
 _BYTE_CODES = np.random.default_rng(20240229).integers(1, 1 << 63, 256, dtype=np.uint64) | np.uint64(1)
-_ORDER_CODES = np.random.default_rng(20240301).integers(1, 1 << 63, 64, dtype=np.uint64) | np.uint64(1)
+#: Factors that make a sum of hashes depend on their order.
+ORDER_CODES = np.random.default_rng(20240301).integers(1, 1 << 63, 64, dtype=np.uint64) | np.uint64(1)
 
 
 def byte_set(*ranges: tuple[int, int]) -> np.ndarray:
@@ -120,6 +121,6 @@ def shingles(hashes: np.ndarray, row: np.ndarray, size: int) -> tuple[np.ndarray
     total = np.zeros(n, np.uint64)
     with np.errstate(over="ignore"):
         for k in range(size):
-            total += hashes[k : k + n] * _ORDER_CODES[k]
+            total += hashes[k : k + n] * ORDER_CODES[k]
     at = np.flatnonzero(row[:n] == row[size - 1 :])
     return mix(total[at]), at

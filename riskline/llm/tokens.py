@@ -15,7 +15,7 @@ from pathlib import Path
 import numpy as np
 
 #: A space with no other space beside it: the tokenizer always splits there.
-_LONE_SPACE = re.compile("(?<! ) (?! )")
+LONE_SPACE = re.compile("(?<! ) (?! )")
 #: Marks after a word that always form a token group of their own.
 _MARKS = ".,;:!?$%&*#"
 
@@ -26,8 +26,9 @@ def _byte_letters() -> dict[int, int]:
     return dict(zip([b for b in range(256) if b not in printable], range(0x100, 0x200)))
 
 
-_LETTERS = _byte_letters()
-_SPACE = chr(_LETTERS[0x20])
+#: The letter of each byte that does not stand for itself.
+LETTERS = _byte_letters()
+_SPACE = chr(LETTERS[0x20])
 
 
 def default_tokenizer() -> str:
@@ -68,7 +69,7 @@ class WordCache(dict):
         """Ids of a word with the space before it."""
         body = word.rstrip(_MARKS)
         if body.isalpha():  # a single token group, which the merges can take as it is
-            letters = body if body.isascii() else body.encode().decode("latin-1").translate(_LETTERS)
+            letters = body if body.isascii() else body.encode().decode("latin-1").translate(LETTERS)
             ids = b"".join([t.id.to_bytes(4, "little") for t in self.merges.tokenize(_SPACE + letters)])
             if len(body) < len(word):
                 if (marks := word[len(body) :]) not in self.marks:
@@ -85,5 +86,5 @@ class WordCache(dict):
 
     def encode(self, text: str) -> bytes:
         """The ids of a whole text."""
-        first, *words = _LONE_SPACE.split(text) if "  " in text else text.split(" ")
+        first, *words = LONE_SPACE.split(text) if "  " in text else text.split(" ")
         return self._plain(first) + b"".join(map(self.__getitem__, words))

@@ -26,7 +26,7 @@ import re
 from array import array
 from collections.abc import Iterator
 from functools import lru_cache
-from itertools import groupby
+from itertools import chain, groupby
 from pathlib import Path
 
 import numpy as np
@@ -40,7 +40,7 @@ from .textbytes import slices
 from .tokens import LETTERS, LONE_SPACE, WordCache, default_tokenizer, tokenizer_json
 
 #: Text bytes and documents of a block.
-BLOCK_BYTES = 8 << 20
+BLOCK_BYTES = 6 << 20
 BLOCK_DOCS = 1 << 14
 #: Parts that the first token's id is dealt to by its low digits.
 PARTS = 256
@@ -50,82 +50,105 @@ LOW = 20
 DOC_COLUMNS = ("n_a", "n_b", "n_groups", "n_links")
 
 
-class Aligner(WordCache):
+def _split(text: str | None) -> list[str]:
+    """What follows each lone space, once a space stands before the text."""
+    if not text:
+        return []
+    if text[0] != " " and "  " not in text:
+        return text.split(" ")
+    first, *words = LONE_SPACE.split(f" {text}")
+    return [first[1:], *words] if first else words
+
+
+class Aligner:
     """Numbers words and keeps each one's alignment; ``bad`` marks words that a tokenizer changes."""
 
+    #: Words remembered at most, about; beyond it the memory starts anew. It has no effect on results.
+    LIMIT = 500_000
+
     def __init__(self, byte_level: str, pieces: bytes):
         from sentencepiece import SentencePieceProcessor
 
-        super().__init__(byte_level)
-        self.tokenizer.encode_special_tokens = True
-        self.second = SentencePieceProcessor(model_proto=pieces)
+        self.first, self.second = WordCache(byte_level), SentencePieceProcessor(model_proto=pieces)
+        self.first.tokenizer.encode_special_tokens = True
         letters = {chr(c): bytes([b]) for b, c in LETTERS.items()}
         letters |= {chr(b): bytes([b]) for b in range(256) if b not in LETTERS}
-        vocabulary = self.tokenizer.get_vocab(with_added_tokens=True)
-        self.first_bytes = [b""] * (max(vocabulary.values()) + 1)
+        vocabulary = self.first.tokenizer.get_vocab(with_added_tokens=True)
+        first_bytes = [b""] * (max(vocabulary.values()) + 1)
         for token, k in vocabulary.items():
-            self.first_bytes[k] = b"".join(letters.get(c, c.encode()) for c in token)
+            first_bytes[k] = b"".join(letters.get(c, c.encode()) for c in token)
         names = [self.second.id_to_piece(k) for k in range(self.second.get_piece_size())]
-        self.second_bytes = [bytes([int(n[3:5], 16)]) if re.fullmatch("<0x[0-9A-F]{2}>", n) else n.replace("▁", " ").encode()
-                             for n in names]
+        second_bytes = [bytes([int(n[3:5], 16)]) if re.fullmatch("<0x[0-9A-F]{2}>", n) else n.replace("▁", " ").encode() for n in names]
         self.space = self.second.piece_to_id("▁")
+        self.bytes = [np.array(table, object) for table in (first_bytes, second_bytes)]
+        self.sizes = [np.array([len(t) for t in table]) for table in (first_bytes, second_bytes)]
+        # Each id as text, with the mark that follows it within a group and at a group's end.
+        self.within, self.closing = ([np.array([f"{k}{mark}" for k in range(len(t))], object) for t, mark in zip(self.sizes, marks)]
+                                     for marks in (",,", "|;"))
         self.forget()
 
     @staticmethod
     @lru_cache(maxsize=1)
-    def shared_pair(byte_level: str, pieces: bytes) -> Aligner:
+    def shared(byte_level: str, pieces: bytes) -> Aligner:
         """One aligner for all tasks that a Python worker runs."""
         return Aligner(byte_level, pieces)
 
     def forget(self) -> None:
         """Start anew with no words known."""
-        self.clear()
-        self.groups: list[str] = []
+        self.known: dict[str, int] = {}
+        self.groups: list[str] = []  # a word's groups as text, each with a mark at its end
         self.bad, self.pairs, self.ends = array("b"), array("q"), array("q", [0])
         self.counts = {name: array("q") for name in DOC_COLUMNS}
 
-    def __missing__(self, word: str) -> int:
-        """The number of a word with the space before it."""
-        a = np.frombuffer(super().__missing__(word), "<u4").tolist()
-        b = self.second.encode(word) if word else [self.space]
-        raw = f" {word}".encode()
-        left, right = [self.first_bytes[k] for k in a], [self.second_bytes[k] for k in b]
-        number = self[word] = len(self.groups)
-        bad = b"".join(left) != raw or b"".join(right) != raw
-        self.bad.append(bad)
-        groups, links = [], 0
-        if not bad:
-            i = j = from_i = from_j = 0
-            end_a, end_b = len(left[0]), len(right[0])
-            while True:
-                self.pairs.append(a[i] << LOW | b[j])
-                links += 1
-                step_a, step_b = end_a <= end_b, end_b <= end_a
-                i, j = i + step_a, j + step_b
-                if step_a and step_b:
-                    groups.append(f"{','.join(map(str, a[from_i:i]))}|{','.join(map(str, b[from_j:j]))}")
-                    from_i, from_j = i, j
-                    if i == len(a):
-                        break
-                end_a += len(left[i]) if step_a else 0
-                end_b += len(right[j]) if step_b else 0
-        self.ends.append(len(self.pairs))
-        self.groups.append(";".join(groups))
-        for name, value in zip(DOC_COLUMNS, (len(a), len(b), len(groups), links)):
-            self.counts[name].append(value)
-        return number
-
-    def numbers(self, text: str) -> list[int]:
-        """The numbers of a text's words; empty if the text is, or if a tokenizer changes it."""
-        if not text:
-            return []
-        if text[0] == " " or "  " in text:
-            first, *words = LONE_SPACE.split(f" {text}")
-            words = [first[1:], *words] if first else words
-        else:
-            words = text.split(" ")
-        found = list(map(self.__getitem__, words))
-        return [] if any(map(self.bad.__getitem__, found)) else found
+    def learn(self, words: list[str]) -> None:
+        """Align words that are not known, each with the space before it."""
+        encoded = [self.first.__missing__(w) for w in words]
+        self.first.clear()
+        rows = np.arange(len(words))
+        sides = [(np.frombuffer(b"".join(encoded), "<u4").astype(np.int64), np.array([len(e) // 4 for e in encoded]))]
+        found = [ids or [self.space] for ids in self.second.encode(words, num_threads=1)]
+        sides.append((np.fromiter(chain.from_iterable(found), np.int64), np.array([len(f) for f in found])))
+        raw = [f" {w}".encode() for w in words]
+        bad = np.zeros(len(words), bool)
+        for (ids, size), table in zip(sides, self.bytes):
+            parts, edges = table[ids].tolist(), np.cumsum(size).tolist()
+            bad |= np.array([b"".join(parts[a:b]) != r for a, b, r in zip([0, *edges], edges, raw)], bool)
+        # All words but the bad ones end to end: their tokens' rows and ends, for both sides.
+        row_a, row_b = (np.repeat(rows, size) for _, size in sides)
+        (a, row_a), (b, row_b) = ((ids[~bad[row]], row[~bad[row]]) for (ids, _), row in zip(sides, (row_a, row_b)))
+        end_a, end_b = np.cumsum(self.sizes[0][a]), np.cumsum(self.sizes[1][b])
+        low = np.searchsorted(end_b, end_a - self.sizes[0][a], side="right")
+        links = np.searchsorted(end_b, end_a) + 1 - low
+        other = np.arange(links.sum()) + np.repeat(low - (np.cumsum(links) - links), links)
+        per_word = np.bincount(row_a, links, len(words)).astype(np.int64)
+        # A group ends where tokens of both sides end; its tokens are written side by side.
+        cuts = np.intersect1d(end_a, end_b, assume_unique=True)
+        group = np.concatenate([2 * np.searchsorted(cuts, end_a), 2 * np.searchsorted(cuts, end_b) + 1])
+        closes = np.concatenate([np.diff(g, append=-1) != 0 for g in (group[: len(a)], group[len(a) :])])
+        text = np.concatenate([np.where(closes[: len(a)], self.closing[0][a], self.within[0][a]),
+                               np.where(closes[len(a) :], self.closing[1][b], self.within[1][b])])
+        text = text[np.argsort(group, kind="stable")].tolist()
+        tokens = np.bincount(row_a, minlength=len(words)) + np.bincount(row_b, minlength=len(words))
+        edges = np.cumsum(tokens).tolist()
+
+        self.known.update(zip(words, range(len(self.groups), len(self.groups) + len(words))))
+        self.groups += ["".join(text[low:high]) for low, high in zip([0, *edges], edges)]
+        self.bad.frombytes(bad.astype(np.int8).tobytes())
+        self.ends.frombytes((len(self.pairs) + np.cumsum(per_word)).tobytes())
+        self.pairs.frombytes((np.repeat(a, links) << LOW | b[other]).tobytes())
+        groups = np.bincount(row_a[np.searchsorted(end_a, cuts)], minlength=len(words))
+        for name, values in zip(DOC_COLUMNS, (sides[0][1], sides[1][1], groups, per_word)):
+            self.counts[name].frombytes(values.astype(np.int64).tobytes())
+
+    def numbers(self, texts: pa.Array) -> list[list[int]]:
+        """The numbers of each text's words; none if it is empty, or if a tokenizer changes it."""
+        if len(self.known) > self.LIMIT:
+            self.forget()
+        split = [_split(text.as_py()) for text in texts]
+        if new := list(set().union(*split) - self.known.keys()):
+            self.learn(new)
+        found = [list(map(self.known.__getitem__, words)) for words in split]
+        return [[] if any(map(self.bad.__getitem__, numbers)) else numbers for numbers in found]
 
     def links(self, word: np.ndarray, doc: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
         """(doc, pair, times) for every pair that a document links, given the number and document of each word."""
@@ -159,12 +182,10 @@ def align_documents(docs: DataFrame, byte_level: str, pieces: str, id_col: str =
     first, second = tokenizer_json(byte_level), Path(pieces).read_bytes()
 
     def align(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        aligner = Aligner.shared_pair(first, second)
+        aligner = Aligner.shared(first, second)
         for batch in batches:
             for part in slices(batch, limit=BLOCK_BYTES):
-                if len(aligner) > aligner.LIMIT // 4:
-                    aligner.forget()
-                groups = [";".join([aligner.groups[k] for k in aligner.numbers(t.as_py())]) for t in part.column(1)]
+                groups = ["".join([aligner.groups[k] for k in found])[:-1] for found in aligner.numbers(part.column(1))]
                 yield pa.RecordBatch.from_arrays([part.column(0), pa.array(groups, pa.string())], names=["doc_id", "groups"])
 
     return _texts(docs, id_col, text_col).mapInArrow(align, "doc_id long, groups string")
@@ -183,7 +204,7 @@ def align_blocks(docs: DataFrame, byte_level: str, pieces: str, id_col: str = "d
     first, second = tokenizer_json(byte_level), Path(pieces).read_bytes()
 
     def rows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        aligner = Aligner.shared_pair(first, second)
+        aligner = Aligner.shared(first, second)
         block = TaskContext.get().partitionId() << 32
         for batch in batches:
             for wide in slices(batch, limit=BLOCK_BYTES):
@@ -192,15 +213,10 @@ def align_blocks(docs: DataFrame, byte_level: str, pieces: str, id_col: str = "d
                     block += 1
 
     def one(aligner: Aligner, part: pa.RecordBatch, block: int) -> pa.RecordBatch:
-        if len(aligner) > aligner.LIMIT // 4:
-            aligner.forget()
-        words, size, digests = array("q"), [], []
-        for text in part.column(1):
-            found = aligner.numbers(text.as_py())
-            words.extend(found)
-            size.append(len(found))
-            digests.append(hashlib.sha256(";".join([aligner.groups[k] for k in found]).encode()).hexdigest() if found else "")
-        word, doc = np.frombuffer(words, np.int64), np.repeat(np.arange(len(size)), size)
+        found = aligner.numbers(part.column(1))
+        digests = [hashlib.sha256("".join([aligner.groups[k] for k in f])[:-1].encode()).hexdigest() if f else "" for f in found]
+        size = [len(f) for f in found]
+        word, doc = np.fromiter(chain.from_iterable(found), np.int64), np.repeat(np.arange(len(size)), size)
         figures = [np.bincount(doc, np.frombuffer(aligner.counts[c], np.int64)[word], len(size)).astype(np.int64) for c in DOC_COLUMNS]
         holder, pair, times = aligner.links(word, doc)
         # Pairs in the order of their parts, then of first and second token.

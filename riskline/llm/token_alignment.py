@@ -40,7 +40,7 @@ from .textbytes import slices
 from .tokens import LETTERS, LONE_SPACE, WordCache, default_tokenizer, tokenizer_json
 
 #: Text bytes and documents of a block.
-BLOCK_BYTES = 6 << 20
+BLOCK_BYTES = 4 << 20
 BLOCK_DOCS = 1 << 14
 #: Parts that the first token's id is dealt to by its low digits.
 PARTS = 256

@@ -1,26 +1,22 @@
-"""Classifiers on processed feature tables, with MLlib doing the fitting.
+"""The models' grids, and logistic regression by MLlib for the task bundles.
 
-`fit_logistic` is standardised L2 logistic regression with the penalty C expressed as
-MLlib's regParam = 1 / (C n). Folds of out-of-fold scoring and candidates of a grid
-search are independent fits; they are submitted from a small thread pool so Spark runs
-them side by side.
+The penalty C is MLlib's regParam = 1 / (C n). The folds of out-of-fold scoring are independent
+fits; they are submitted from a small thread pool so Spark runs them side by side.
 """
 
 from __future__ import annotations
 
 from concurrent.futures import ThreadPoolExecutor
 
-from pyspark.ml.classification import GBTClassifier, LinearSVC, LogisticRegression, RandomForestClassifier
+from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.feature import VectorAssembler
 from pyspark.ml.functions import vector_to_array
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from .metrics import auc
-
 # Candidate penalties of the logistic model.
 LOGISTIC_C = [0.01, 0.1, 1.0, 10.0, 100.0]
-# Boosted trees: learning rate, depth (None is unlimited, capped at MLlib's 30) and rounds.
+# Boosted trees: learning rate, depth (None is unlimited) and rounds.
 BOOSTED_GRID = [{"stepSize": r, "maxDepth": d, "maxIter": n} for r in (0.03, 0.1) for d in (2, 3, None)
                 for n in (100, 300)]
 # Random forest: depth (None is unlimited) and minimum leaf size, 200 trees.
@@ -28,8 +24,6 @@ FOREST_GRID = [{"maxDepth": d, "minInstancesPerNode": leaf} for d in (5, None) f
 # Support vector classifier penalties.
 SVM_C = [0.1, 1.0, 10.0]
 
-MAX_TREE_DEPTH = 30
-
 
 def standardized(df: DataFrame, features: list[str], params: dict[str, tuple[float, float]]) -> DataFrame:
     """Features replaced by (x - mean) / scale; NULL (a derived value with none) becomes the mean."""
@@ -49,23 +43,6 @@ def logistic(c: float, n: int) -> LogisticRegression:
                               elasticNetParam=0.0, standardization=False, maxIter=100, tol=1e-6)
 
 
-def estimator(name: str, params: dict, n: int):
-    if name == "logreg":
-        return logistic(params["C"], n)
-    if name == "boosting":
-        depth = params["maxDepth"] if params["maxDepth"] is not None else MAX_TREE_DEPTH
-        return GBTClassifier(featuresCol="features", labelCol="target", stepSize=params["stepSize"], maxDepth=depth,
-                             maxIter=params["maxIter"], seed=42)
-    if name == "forest":
-        depth = params["maxDepth"] if params["maxDepth"] is not None else MAX_TREE_DEPTH
-        return RandomForestClassifier(featuresCol="features", labelCol="target", numTrees=200, maxDepth=depth,
-                                      minInstancesPerNode=params["minInstancesPerNode"], seed=42)
-    if name == "svm":
-        return LinearSVC(featuresCol="features", labelCol="target", regParam=1.0 / (params["C"] * max(n, 1)),
-                         maxIter=200)
-    raise KeyError(name)
-
-
 def probability(model, df: DataFrame) -> DataFrame:
     """Scores of a fitted model: the positive-class probability (SVM margins through a logistic link)."""
     out = model.transform(df)
@@ -75,17 +52,16 @@ def probability(model, df: DataFrame) -> DataFrame:
     return out.withColumn("probability", 1 / (1 + F.exp(-raw))).drop("rawPrediction", "prediction")
 
 
-def fit(name: str, params: dict, train: DataFrame):
-    n = train.count()
-    return estimator(name, params, n).fit(train)
+def fit(c: float, train: DataFrame):
+    return logistic(c, train.count()).fit(train)
 
 
-def cross_val_scores(name: str, params: dict, data: DataFrame, fold_col: str, folds: list[int],
+def cross_val_scores(c: float, data: DataFrame, fold_col: str, folds: list[int],
                      keep=("record_id", "target")) -> DataFrame:
     """Out-of-fold probabilities: each fold scored by a model fitted on the other folds."""
 
     def one(k):
-        model = fit(name, params, data.where(F.col(fold_col) != k))
+        model = fit(c, data.where(F.col(fold_col) != k))
         return probability(model, data.where(F.col(fold_col) == k)).select(*keep, fold_col, "probability")
 
     with ThreadPoolExecutor(max_workers=min(len(folds), 4)) as pool:
@@ -98,34 +74,3 @@ def cross_val_scores(name: str, params: dict, data: DataFrame, fold_col: str, fo
 
 def params_text(params: dict) -> str:
     return ",".join(f"{k}={params[k]}" for k in sorted(params))
-
-
-def grid_search(name: str, grid: list[dict], data: DataFrame, fold_col: str, folds: list[int],
-                workers: int = 8) -> list[tuple[dict, float]]:
-    """Mean inner-fold AUC per candidate, in grid order. All (candidate, fold) fits are independent
-    and are submitted together; their scores are combined into one AUC aggregate."""
-    jobs = [(i, k) for i in range(len(grid)) for k in folds]
-
-    def one(job):
-        i, k = job
-        model = fit(name, grid[i], data.where(F.col(fold_col) != k))
-        return probability(model, data.where(F.col(fold_col) == k)).select(
-            F.lit(i).alias("candidate"), F.col(fold_col).alias("fold_key"), "target", "probability")
-
-    with ThreadPoolExecutor(max_workers=min(len(jobs), workers)) as pool:
-        parts = list(pool.map(one, jobs))
-    scores = parts[0]
-    for p in parts[1:]:
-        scores = scores.unionByName(p)
-    means = {r["candidate"]: r["m"] for r in auc(scores, ["candidate", "fold_key"]).groupBy("candidate").agg(
-        F.avg("auc").alias("m")).collect()}
-    return [(grid[i], float(means[i]) if means.get(i) is not None else float("nan")) for i in range(len(grid))]
-
-
-def best(results: list[tuple[dict, float]]) -> dict:
-    """Highest mean AUC, first in grid order on ties."""
-    top = max(r[1] for r in results)
-    for params, a in results:
-        if a == top:
-            return params
-    return results[0][0]

@@ -7,10 +7,7 @@ import json
 import logging
 import os
 
-import numpy as np
-import pandas as pd
 from pyspark.ml.classification import LogisticRegressionModel
-from pyspark.ml.functions import array_to_vector, vector_to_array
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -20,6 +17,7 @@ from ..operators import metrics as mt
 from ..operators import models as md
 from ..operators import novelty as nv
 from ..operators import preprocessing as pp
+from ..operators import tuning
 from ..operators.cleaning import normalise, union_all
 from ..operators.splitting import stratified_kfold
 from ..session import materialize, scratch_path, stored
@@ -76,74 +74,22 @@ def oof_scores(spark: SparkSession, root: str) -> DataFrame:
                                               F.col("held_out").alias("fold"), "target", "probability")
 
 
-RFF_DIM = 200
-
-
-def random_fourier(table: DataFrame, d: int, dim: int = RFF_DIM, seed: int = 42) -> DataFrame:
-    """Replace `features` by random Fourier features approximating an RBF kernel with gamma 'scale'
-    (1 / (d * var) on standardised inputs, var = 1): sqrt(2 / D) cos(W x + b), computed per Arrow
-    batch in NumPy."""
-    gamma = 1.0 / max(d, 1)
-    rng = np.random.default_rng(seed)
-    w = rng.normal(scale=np.sqrt(2 * gamma), size=(d, dim))
-    b = rng.uniform(0, 2 * np.pi, size=dim)
-
-    @F.pandas_udf("array<double>")
-    def rff(x: pd.Series) -> pd.Series:
-        if len(x) == 0:
-            return pd.Series([], dtype=object)
-        m = np.array([np.asarray(v, dtype=float) for v in x])
-        z = np.sqrt(2.0 / dim) * np.cos(m @ w + b)
-        return pd.Series(list(z))
-
-    return table.withColumn("features", array_to_vector(rff(vector_to_array("features"))))
-
-
-GRIDS = {
-    "forest": md.FOREST_GRID,
-    "svm": [{"C": c} for c in md.SVM_C],
-}
-_CHOICE: dict = {}
-
-
-def _model_input(table: DataFrame, name: str, n_features: int) -> DataFrame:
-    return random_fourier(table, n_features) if name == "svm" else table
-
-
-def _choice(spark, root, task: str, name: str):
-    """(table for the model, chosen params, [(params, mean inner AUC)]), cached per session."""
-    key = (id(spark), root, task, name)
-    if key not in _CHOICE:
-        spec, _, _, table, _ = model_table(spark, root, task)
-        t = materialize(_model_input(table, name, len(spec.features)))
-        results = md.grid_search(name, GRIDS[name], t.where(F.col("split") == "train"), "fold", _folds(table))
-        _CHOICE[key] = (t, md.best(results), results)
-    return _CHOICE[key]
-
-
-def grid_search(spark: SparkSession, root: str, model_names=("logreg",)) -> DataFrame:
+def grid_search(spark: SparkSession, root: str, model_names=("logreg", *tuning.GRIDS)) -> DataFrame:
     """Mean inner 5-fold AUC of each candidate per task and model, and the chosen one."""
-    rows = []
+    rows, found = logistic_rows(spark, root), []
     if "logreg" in model_names:
-        for t, means in lg.penalty_scores(logistic_rows(spark, root), md.LOGISTIC_C).items():
+        for t, means in lg.penalty_scores(rows, md.LOGISTIC_C).items():
             chosen = lg.choose_penalty(means, DEFAULT_C, tol=0.0)
-            rows += [(t, "logreg", md.params_text({"C": c}), means.get(c), c == chosen) for c in md.LOGISTIC_C]
-    for t in TASKS:
-        for name in model_names:
-            if name != "logreg":
-                _, chosen, results = _choice(spark, root, t, name)
-                rows += [(t, name, md.params_text(params), a, params == chosen) for params, a in results]
-    return spark.createDataFrame(rows, "task STRING, model STRING, params STRING, mean_auc DOUBLE, chosen BOOLEAN")
+            found += [(t, "logreg", md.params_text({"C": c}), means.get(c), c == chosen) for c in md.LOGISTIC_C]
+    if others := [n for n in model_names if n != "logreg"]:
+        found += tuning.choose(rows, others)
+    return spark.createDataFrame(found, "task STRING, model STRING, params STRING, mean_auc DOUBLE, chosen BOOLEAN")
 
 
 def _fit_chosen(spark: SparkSession, root: str, name: str) -> DataFrame:
-    out = []
-    for t in TASKS:
-        table, chosen, _ = _choice(spark, root, t, name)
-        model = md.fit(name, chosen, table.where(F.col("split") == "train"))
-        s = md.probability(model, table.where(F.col("split") == "test"))
-        out.append(s.select(F.lit(t).alias("task"), "record_id", "target", "probability"))
-    return union_all(out)
+    rows = logistic_rows(spark, root)
+    models = tuning.fit_chosen(rows, tuning.choose(rows, [name]))
+    return tuning.score_tests(rows, models).select(F.col("problem").alias("task"), "record_id", "target", "probability")
 
 
 def fit_logistic(spark: SparkSession, root: str) -> DataFrame:
@@ -155,14 +101,19 @@ def fit_logistic(spark: SparkSession, root: str) -> DataFrame:
         F.col("problem").alias("task"), "record_id", "target", "probability")
 
 
+def fit_boosted(spark: SparkSession, root: str) -> DataFrame:
+    """Gradient-boosted trees per task; rate, depth and rounds chosen by inner CV AUC; test-row probabilities."""
+    return _fit_chosen(spark, root, "boosting")
+
+
 def fit_forest(spark: SparkSession, root: str) -> DataFrame:
     """200-tree random forest per task, depth and leaf size chosen by inner CV AUC; test-row probabilities."""
     return _fit_chosen(spark, root, "forest")
 
 
 def fit_svm(spark: SparkSession, root: str) -> DataFrame:
-    """Linear SVM on random Fourier features (an RBF-kernel approximation), C chosen by inner CV AUC;
-    probabilities are a logistic link of the margin, so they are monotone in the decision value."""
+    """Support vector classifier with an approximated radial kernel per task, C chosen by inner CV AUC; the probabilities
+    of test rows rise with the decision value."""
     return _fit_chosen(spark, root, "svm")
 
 
@@ -255,10 +206,10 @@ def train_bundle(spark: SparkSession, root: str, task: str, calibrate: bool = Tr
 def _train_bundle(spark: SparkSession, root: str, task: str, calibrate: bool, c: float):
     spec, state, std, table, wide = model_table(spark, root, task)
     train = table.where(F.col("split") == "train")
-    model = md.fit("logreg", {"C": c}, train)
+    model = md.fit(c, train)
     if not calibrate:
         return Bundle(spec, state, std, model, 0.5, None, ALPHA, None, calibrated=False), None, table
-    oof = md.cross_val_scores("logreg", {"C": c}, train, "fold", _folds(table)).withColumn("g", F.lit(task))
+    oof = md.cross_val_scores(c, train, "fold", _folds(table)).withColumn("g", F.lit(task))
     thr = mt.youden(oof, ["g"]).collect()[0]["threshold"]
     res = oof.withColumn("residual", F.abs(F.col("target") - F.col("probability")))
     h = mt.kth_smallest(res, ["g"], "residual", mt.conformal_k(ALPHA)).collect()[0]["value"]

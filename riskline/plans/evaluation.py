@@ -16,7 +16,7 @@ from ..operators import metrics as m
 from ..operators.ordered import unit_bucket
 from ..operators.resample import replicate_rows
 from ..functions.stats import student_t_two_sided
-from ..session import materialize
+from ..session import materialize, scratch_path, stored
 from .common import holdout, model_scores, task_labels
 
 TM = ["task", "model"]
@@ -175,8 +175,22 @@ def holdout_comparison(spark: SparkSession, root: str) -> DataFrame:
     return j.select(*TM, "test_auc", "oof_auc", "threshold", F.rank().over(w).alias("rank"))
 
 
-def evaluate_all_tasks(spark: SparkSession, root: str) -> DataFrame:
-    """Hold-out metrics per task and model under the default rule (p > 0.5) and the learned cut."""
+def evaluate_all_tasks(spark: SparkSession, root: str, out_dir: str | None = None, tasks: list[str] | None = None) -> DataFrame:
+    """Hold-out metrics per task and model under the default rule (p > 0.5) and the learned cut.
+
+    Writes one JSON document per task, with its models, under ``metrics``, and the table ``comparison`` of all tasks,
+    which is returned as read back."""
+    found = _holdout_metrics(spark, root)
+    out_dir = out_dir or scratch_path(spark, "evaluation")
+    (found if tasks is None else found.where(F.col("task").isin(tasks))).write.mode("overwrite").parquet(f"{out_dir}/comparison")
+    table = spark.read.schema(found.schema).parquet(f"{out_dir}/comparison")
+    models = F.array_sort(F.collect_list(F.struct(*[c for c in found.columns if c != "task"])))
+    table.groupBy("task").agg(models.alias("models")).write.mode("overwrite").partitionBy("task").json(
+        f"{out_dir}/metrics", ignoreNullFields=False)
+    return table
+
+
+def _holdout_metrics(spark: SparkSession, root: str) -> DataFrame:
     t = _test(spark, root)
     thr = youden_threshold(spark, root).select(*TM, "threshold")
     tt = t.join(thr, TM)
@@ -274,7 +288,7 @@ def corrected_ttest(fold_auc: DataFrame, keys: list[str], against: str = PRETRAI
     a = fold_auc.where(F.col("auc").isNotNull())
     ref = a.where(F.col("model") == against).select(*keys, "fold_key", F.col("auc").alias("ref_auc"))
     paired = a.join(ref, [*keys, "fold_key"])
-    own = a.groupBy(*keys, "model").agg(F.avg("auc").alias("mean_auc"), F.stddev_samp("auc").alias("sd_auc"))
+    own = fold_auc.groupBy(*keys, "model").agg(F.avg("auc").alias("mean_auc"), F.stddev_samp("auc").alias("sd_auc"))
     diff = paired.groupBy(*keys, "model").agg(
         F.count(F.lit(1)).cast("int").alias("k"), F.avg(F.col("ref_auc") - F.col("auc")).alias("mean_diff"),
         F.var_samp(F.col("ref_auc") - F.col("auc")).alias("var"), F.avg("n_test").alias("nte"),
@@ -287,20 +301,32 @@ def corrected_ttest(fold_auc: DataFrame, keys: list[str], against: str = PRETRAI
                     "t", F.when(F.col("t").isNotNull(), student_t_two_sided(F.col("t"), F.col("k") - 1)).alias("p_value"))
 
 
-def analyze_study(spark: SparkSession, root: str) -> DataFrame:
-    """Mean and SD of per-fold CV AUC and a corrected paired t-test against the pretrained model."""
+SUMMARY_COLUMNS, TEST_COLUMNS = ["k", "mean_auc", "sd_auc"], ["k", "mean_diff", "t", "p_value"]
+
+
+def analyze_study(spark: SparkSession, root: str, out_dir: str | None = None) -> DataFrame:
+    """Mean and SD of per-fold CV AUC and a corrected paired t-test against the pretrained model, one row per task and
+    model. The two are written as the tables ``summary`` and ``tests``, and joined as read back."""
     s = cv_summary(spark, root).withColumn("fold_key", F.struct("repeat", "fold"))
-    return corrected_ttest(s, ["task"]).select("task", "model", "k", "mean_auc", "sd_auc", "mean_diff", "t", "p_value")
+    found = stored(corrected_ttest(s, ["task"]), "study")
+    out_dir = out_dir or scratch_path(spark, "study-tables")
+    for name, columns in (("summary", SUMMARY_COLUMNS), ("tests", TEST_COLUMNS)):
+        found.select("task", "model", *columns).write.mode("overwrite").parquet(f"{out_dir}/{name}")
+    summary, tests = (spark.read.parquet(f"{out_dir}/{name}") for name in ("summary", "tests"))
+    return summary.join(tests.drop("k"), ["task", "model"]).select("task", "model", *SUMMARY_COLUMNS, *TEST_COLUMNS[1:])
 
 
 def study_rollup(spark: SparkSession, root: str) -> DataFrame:
-    """Per task: range of AUC differences, smallest p-value, count of p < 0.05 and whether the
-    conformal label sets equal the labels inside the probability band for every row."""
-    a = analyze_study(spark, root).where(F.col("p_value").isNotNull()).groupBy("task").agg(
+    """Per task with a model beside the pretrained one: range of AUC differences, smallest p-value (null if there is
+    none), count of p < 0.05 and whether the conformal label sets equal the labels inside the probability band for every
+    row."""
+    return roll_up(analyze_study(spark, root), probability_band(spark, root), label_sets(spark, root))
+
+
+def roll_up(study: DataFrame, band: DataFrame, sets: DataFrame) -> DataFrame:
+    a = study.where(F.col("model") != PRETRAINED_MODEL).groupBy("task").agg(
         F.min("mean_diff").alias("min_diff"), F.max("mean_diff").alias("max_diff"), F.min("p_value").alias("min_p"),
         F.count_if(F.col("p_value") < 0.05).alias("n_significant"))
-    band = probability_band(spark, root)
-    sets = label_sets(spark, root)
     same = band.join(sets, [*TM, "record_id"]).groupBy("task").agg(F.bool_and(
         ((F.col("low") <= 0) == F.col("in0")) & ((F.col("high") >= 1) == F.col("in1"))).alias("band_equals_sets"))
     return a.join(same, "task", "left").select("task", "min_diff", "max_diff", "min_p", "n_significant",

@@ -7,10 +7,13 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from ..operators import logbook as op
+from ..operators.cleaning import union_all
 from ..operators.ordered import scan
 from ..session import scratch_path, use_utc
-from ..sources.tables import read_table
-from .common import specs, task_labels
+from ..sources.tables import read_raw, read_table
+from .common import cleaned, specs, task_labels
+from .evaluation import PRETRAINED_MODEL, decision_labels, probability_band, youden_threshold
+from .novelty import mahalanobis_flag
 
 
 def log_rows(spark: SparkSession, root: str) -> DataFrame:
@@ -26,6 +29,39 @@ def ingest_prediction_log(spark: SparkSession, root: str, path: str | None = Non
     return op.read_log(spark, path)
 
 
+def scored_batch(spark: SparkSession, root: str, logged_at: str) -> DataFrame:
+    """The pretrained model's hold-out scores as log rows without an id: labels, band, novelty and the record as received."""
+    key, model = ["task", "record_id"], F.col("model") == PRETRAINED_MODEL
+    scores = probability_band(spark, root).where(model).select(*key, "probability", "low", "high")
+    labels = decision_labels(spark, root).where(model).select(*key, "predicted_label", "risk_level", "confidence")
+    cuts = youden_threshold(spark, root).where(model).select("task", "threshold")
+    novelty = mahalanobis_flag(spark, root).select(*key, "flagged", "novelty_score")
+    received = union_all([read_raw(spark, root, t).select(
+        F.lit(t).alias("task"), "record_id", F.to_json(F.struct(*spec.raw_fields), {"ignoreNullFields": "false"}).alias("input_json"))
+        for t, spec in specs(spark, root).items()])
+    kept = union_all([cleaned(spark, root, t).select(F.lit(t).alias("task"), "record_id") for t in specs(spark, root)])
+    rows = scores.join(kept, key, "left_semi").join(labels, key).join(received, key).join(novelty, key, "left").join(
+        F.broadcast(cuts), "task", "left").join(F.broadcast(task_labels(spark, root).select("task", "display_name")), "task")
+    ts = F.lit(logged_at).cast("timestamp")
+    return rows.select(
+        "record_id", ts.alias("ts"), F.to_date(ts).alias("day"), F.col("task").alias("disease_key"),
+        F.col("display_name").alias("disease_display_name"), "probability", "predicted_label", "risk_level", "confidence", "input_json",
+        F.col("low").alias("probability_low"), F.col("high").alias("probability_high"), F.col("threshold").alias("decision_threshold"),
+        F.col("flagged").alias("out_of_distribution"), "novelty_score")
+
+
+def log_scored_batch(spark: SparkSession, root: str, path: str | None = None, logged_at: str = "2026-07-02 00:00:00",
+                     batch: str = "holdout") -> DataFrame:
+    """Append the scored hold-out records to a stored log, and read the log back. Without ``path``, the prediction log is
+    stored first. Running the same ``batch`` again adds nothing."""
+    use_utc(spark)
+    if path is None:
+        path = scratch_path(spark, "prediction-log")
+        op.write_log(log_rows(spark, root), path)
+    op.append_batch(scored_batch(spark, root, logged_at), path, batch, ["disease_key", "record_id"])
+    return op.read_log(spark, path)
+
+
 def log_history(spark: SparkSession, root: str, task: str | None = None) -> DataFrame:
     """Log rows of one task (or all), newest first, with a 1-based position.
 

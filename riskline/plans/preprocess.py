@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ..operators import preprocessing as pp
-from ..operators.cleaning import union_all
+from ..operators.cleaning import cleaning_report, union_all
 from ..session import materialize, scratch_path
 from ..sources.tables import TASKS, read_raw
 from ..specs import TaskSpec
@@ -67,8 +67,9 @@ def preprocess_stage(spark: SparkSession, root: str, out_dir: str, tasks=None) -
         spark.createDataFrame(pp.state_rows(state), pp.STATE_SCHEMA).write.mode("overwrite").parquet(
             f"{out_dir}/{t}/state")
         counts = rows.groupBy("split").count().collect()
-        log.info("%s: rows read %d, kept %d, splits %s", t, raw.count(), cleaned(spark, root, t).count(),
-                 {r["split"]: r["count"] for r in counts})
+        done = {r["item"]: r["count"] for r in cleaning_report(raw, spec).where(F.col("column") == "").collect()}
+        log.info("%s: rows read %d, duplicates dropped %d, kept %d, splits %s", t, done.get("rows_read", 0),
+                 done.get("duplicates", 0), done.get("rows_kept", 0), {r["split"]: r["count"] for r in counts})
         states[t] = state
     del sp
     return states

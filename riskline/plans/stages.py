@@ -40,9 +40,7 @@ def run(spark: SparkSession, root: str, out_dir: str, stages=STAGES, tasks=None)
                 b.save(f"{out_dir}/{t}/bundle", residuals)
                 rows.append((stage, t, 1, f"{out_dir}/{t}/bundle"))
         elif stage == "evaluate":
-            ev = evaluate_all_tasks(spark, root).where(F.col("task").isin(tasks))
-            ev.write.mode("overwrite").partitionBy("task").json(f"{out_dir}/metrics")
-            ev.write.mode("overwrite").parquet(f"{out_dir}/comparison")
+            ev = evaluate_all_tasks(spark, root, out_dir, tasks)
             for t in tasks:
                 rows.append((stage, t, ev.where(F.col("task") == t).count(), f"{out_dir}/metrics/task={t}"))
         else:

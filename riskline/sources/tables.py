@@ -131,16 +131,3 @@ def read_table(spark: SparkSession, root: str, name: str) -> DataFrame:
 def read_raw(spark: SparkSession, root: str, task: str) -> DataFrame:
     """Raw records of one task."""
     return read_table(spark, root, TASK_TABLES[task])
-
-
-def scan_csv(spark: SparkSession, path: str, task: str, header: bool = True) -> DataFrame:
-    """Raw records of a task from CSV, with or without a header; a blank field is missing."""
-    df = (
-        spark.read.schema(RAW_SCHEMAS[task])
-        .option("header", str(header).lower())
-        .option("nullValue", "")
-        .option("nanValue", "NaN")
-        .option("mode", "PERMISSIVE")
-        .csv(path)
-    )
-    return nan_to_null(df)

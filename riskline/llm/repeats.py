@@ -33,6 +33,8 @@ from .textbytes import flat, rolling, slices, span_hash
 LENGTH = 100
 #: Bytes of an anchor.
 PIECE = 20
+#: Text bytes cut into neighbourhoods at a time; larger slices are faster here.
+SLICE = 1 << 20
 #: Suffixes sorted at a time, about.
 SORTED = 50_000
 
@@ -125,7 +127,7 @@ def repeated_spans(docs: DataFrame, length: int = LENGTH) -> DataFrame:
     """(row, begin, end): bytes covered by strings that start earlier too. ``docs`` has row, doc_id and text."""
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            for part in slices(batch):
+            for part in slices(batch, limit=SLICE):
                 row, a, b, anchor, around = neighbourhoods(*flat(part.column(1)), length)
                 yield pa.RecordBatch.from_pydict({
                     "anchor": anchor.view(np.int64), "around": around.view(np.int64),
@@ -151,15 +153,18 @@ def repeated_spans(docs: DataFrame, length: int = LENGTH) -> DataFrame:
             anchor, row, a = (rows.column(c).to_numpy() for c in (0, 2, 3))
             texts = rows.column(4).to_pylist()
             edges = np.concatenate([[0], np.flatnonzero(np.diff(anchor)) + 1, [len(anchor)]])
-            out: list[tuple[int, int]] = []
+            # A neighbourhood is shorter than two strings of the least length, so all its spans overlap and are one.
+            begin, end = np.full(len(texts), 1 << 30), np.zeros(len(texts), np.int64)
             for low, high in zip(edges[:-1].tolist(), edges[1:].tolist()):
                 for size, places in maximal_repeats(texts[low:high], length):
                     # Rows are sorted by document and place, so the smallest text and start is the earliest.
                     earliest = min((t, int(a[low + t]) + s) for t, s in places)
-                    out += [(low + t, int(a[low + t]) + s, size) for t, s in places if (t, int(a[low + t]) + s) != earliest]
-            if out:
-                at, begin, size = np.array(out).T
-                yield pa.RecordBatch.from_pydict({"row": row[at], "begin": pa.array(begin, pa.int32()), "end": pa.array(begin + size, pa.int32())})
+                    for t, s in places:
+                        if (t, int(a[low + t]) + s) != earliest:
+                            begin[low + t], end[low + t] = min(begin[low + t], a[low + t] + s), max(end[low + t], a[low + t] + s + size)
+            at = np.flatnonzero(end)
+            if len(at):
+                yield pa.RecordBatch.from_pydict({"row": row[at], "begin": pa.array(begin[at], pa.int32()), "end": pa.array(end[at], pa.int32())})
 
     edges = meet.repartition("anchor").sortWithinPartitions("anchor", "doc_id", "row", "a").mapInArrow(compare, "row long, begin int, end int")
     return later.unionAll(edges)

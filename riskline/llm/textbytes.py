@@ -13,7 +13,7 @@ import numpy as np
 import pyarrow as pa
 
 #: Bytes of text worked on at a time; a longer single text is taken alone and whole.
-SLICE_BYTES = 2 << 20
+SLICE_BYTES = 256 << 10
 
 _ODD = 0x9E3779B97F4A7C15
 _BYTE_CODES = np.random.default_rng(20240229).integers(1, 1 << 63, 256, dtype=np.uint64) | np.uint64(1)

@@ -12,7 +12,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from ..functions.exprs import div0
-from .ordered import scan, unit_bucket
+from .ordered import magnitude_bucket, scan, unit_bucket
 
 
 def score_counts(df: DataFrame, keys: list[str], score: str = "probability", label: str = "target",
@@ -179,6 +179,25 @@ def linear_quantile(df: DataFrame, keys: list[str], value: str, q: float, bucket
     return g.select(*keys, "n", (F.col("x1") + F.col("frac") * (F.col("x2") - F.col("x1"))).alias("quantile"))
 
 
+def linear_quantiles(counts: DataFrame, keys: list[str], qs: list[float], value: str = "v", count: str = "cnt",
+                     bucket=magnitude_bucket) -> DataFrame:
+    """(keys, n, quantiles): several linearly interpolated quantiles per group, exact, from one running count.
+
+    ``counts`` has one row for each distinct value of a group, with the number of its rows."""
+    n = counts.groupBy(*keys).agg(F.sum(count).alias("n"))
+    cum = scan(counts, keys, value, bucket(F.col(value)), sums=[count], descending=False).join(n, keys)
+
+    def nth(k):
+        return F.min(F.when(F.col(f"cum_{count}") >= k, F.col(value)))
+
+    found = []
+    for q in qs:
+        h = (F.col("n") - 1) * F.lit(q)
+        low, high = nth(F.floor(h) + 1), nth(F.least(F.floor(h) + 2, F.col("n")))
+        found.append(low + (h - F.floor(h)) * (high - low))
+    return cum.groupBy(*keys, "n").agg(F.array(*found).alias("quantiles"))
+
+
 def share_below(queries: DataFrame, reference: DataFrame, keys: list[str], value: str, bucket=unit_bucket) -> DataFrame:
     """For each query row, the share of reference values strictly below its value (an as-of rank).
 

@@ -26,6 +26,13 @@ def positive_bucket(score: Column, buckets: int = DEFAULT_BUCKETS) -> Column:
     return unit_bucket(s / (s + 1.0), buckets)
 
 
+def magnitude_bucket(value: Column, per_unit: int = 64) -> Column:
+    """Bucket of any finite number by its sign and the logarithm of its size, so that columns in small and in large
+    units spread alike."""
+    x = value.cast("double")
+    return (F.signum(x) * F.floor(F.log1p(F.abs(x)) * per_unit)).cast("int")
+
+
 def scan(df: DataFrame, keys: list[str], order: str, bucket: Column, sums: list[str] = (),
          neighbours: list[str] = (), descending: bool = True) -> DataFrame:
     """Add, per group `keys` along `order` (ties must already be merged: one row per order value):

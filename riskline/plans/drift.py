@@ -21,10 +21,10 @@ def _among(names: list[str]) -> Column:
 def logged_values(log: DataFrame, specs: dict[str, TaskSpec]) -> DataFrame:
     """(task, month, field, number, word) of every declared field of every logged input. Form labels count as their
     codes. A value that is absent, null, unreadable, or 0 where 0 means missing has neither number nor word."""
-    readable = F.from_json("input_json", op.PAYLOAD_TYPE).isNotNull()
-    rows = log.select("disease_key", F.to_date(F.date_trunc("month", "ts")).alias("month"),
-                      F.when(readable, F.col("input_json")).otherwise("{}").alias("payload"))
-    values = op.encode(rows, specs).where(F.col("task").isNotNull()).select("task", "month", F.inline("enc"))
+    rows = log.select(op.resolve_task(F.col("disease_key"), list(specs)).alias("task"), F.to_date(F.date_trunc("month", "ts")).alias("month"),
+                      F.from_json("input_json", op.PAYLOAD_TYPE).alias("sent"))
+    each = rows.select("task", "month", "sent", F.explode(op.fields_for(F.col("task"), specs)).alias("f"))
+    values = each.select("task", "month", F.inline(F.array(op.encode_field(F.col("f"), F.col("sent")))))
     fields = [f for s in specs.values() for f in s.fields]
     numeric = _among([f"{f.task}/{f.name}" for f in fields if f.kind == "numeric"])
     coded = _among([f"{f.task}/{f.name}" for f in fields if f.numeric_codes])

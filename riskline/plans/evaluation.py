@@ -182,10 +182,10 @@ def evaluate_all_tasks(spark: SparkSession, root: str, out_dir: str | None = Non
     which is returned as read back."""
     found = _holdout_metrics(spark, root)
     out_dir = out_dir or scratch_path(spark, "evaluation")
-    (found if tasks is None else found.where(F.col("task").isin(tasks))).write.mode("overwrite").parquet(f"{out_dir}/comparison")
+    (found if tasks is None else found.where(F.col("task").isin(tasks))).write.parquet(f"{out_dir}/comparison")
     table = spark.read.schema(found.schema).parquet(f"{out_dir}/comparison")
     models = F.array_sort(F.collect_list(F.struct(*[c for c in found.columns if c != "task"])))
-    table.groupBy("task").agg(models.alias("models")).write.mode("overwrite").partitionBy("task").json(
+    table.groupBy("task").agg(models.alias("models")).write.partitionBy("task").json(
         f"{out_dir}/metrics", ignoreNullFields=False)
     return table
 
@@ -311,7 +311,7 @@ def analyze_study(spark: SparkSession, root: str, out_dir: str | None = None) ->
     found = stored(corrected_ttest(s, ["task"]), "study")
     out_dir = out_dir or scratch_path(spark, "study-tables")
     for name, columns in (("summary", SUMMARY_COLUMNS), ("tests", TEST_COLUMNS)):
-        found.select("task", "model", *columns).write.mode("overwrite").parquet(f"{out_dir}/{name}")
+        found.select("task", "model", *columns).write.parquet(f"{out_dir}/{name}")
     summary, tests = (spark.read.parquet(f"{out_dir}/{name}") for name in ("summary", "tests"))
     return summary.join(tests.drop("k"), ["task", "model"]).select("task", "model", *SUMMARY_COLUMNS, *TEST_COLUMNS[1:])
 

@@ -79,21 +79,17 @@ def log_history(spark: SparkSession, root: str, task: str | None = None) -> Data
 
 
 def log_clear_task(spark: SparkSession, root: str, task: str | None = "ckd") -> DataFrame:
-    """Ingest the log, delete one task's partitions (all when task is None), report rows left per task."""
+    """Ingest the log into a table of this run, delete one task's partitions there (all when task is None) and report
+    the rows left per task. Other partitions are not touched."""
     path = scratch_path(spark, "prediction-log")
     op.write_log(log_rows(spark, root), path)
-    op.delete_task(spark, path, task)
-    left = spark.read.schema(op.LOG_TABLE_SCHEMA).parquet(path) if _has_files(spark, path) else None
-    if left is None:
-        return spark.createDataFrame([], "disease_key STRING, rows BIGINT")
-    return left.groupBy("disease_key").agg(F.count(F.lit(1)).alias("rows"))
-
-
-def _has_files(spark, path) -> bool:
-    jvm = spark.sparkContext._jvm
-    p = jvm.org.apache.hadoop.fs.Path(path)
-    fs = p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
-    return any(s.getPath().getName().startswith("disease_key=") for s in fs.listStatus(p))
+    folder = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
+    files = folder.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    for part in files.listStatus(folder):
+        name = part.getPath().getName()
+        if name == f"disease_key={task}" or (task is None and name.startswith("disease_key=")):
+            files.delete(part.getPath(), True)
+    return spark.read.schema(op.LOG_TABLE_SCHEMA).parquet(path).groupBy("disease_key").agg(F.count(F.lit(1)).alias("rows"))
 
 
 def monitor_kpis(spark: SparkSession, root: str, tasks: list[str] | None = None) -> DataFrame:

@@ -131,17 +131,17 @@ class Bundle:
         self.calibrated = calibrated
 
     def save(self, path: str, residuals: DataFrame | None = None) -> None:
-        self.model.write().overwrite().save(f"{path}/model")
+        self.model.save(f"{path}/model")
         manifest = {"task": self.spec.key, "state": json.loads(self.state.to_json()),
                     "std": {k: list(v) for k, v in self.std.items()}, "threshold": self.threshold,
                     "halfwidth": self.halfwidth, "alpha": self.alpha, "calibrated": self.calibrated,
                     "detector": self.detector.to_dict() if self.detector else None}
         spark = residuals.sparkSession if residuals is not None else None
         if residuals is not None:
-            residuals.write.mode("overwrite").parquet(f"{path}/residuals")
+            residuals.write.parquet(f"{path}/residuals")
         text = json.dumps(manifest)
         if spark is not None:
-            spark.createDataFrame([(text,)], "manifest STRING").coalesce(1).write.mode("overwrite").json(
+            spark.createDataFrame([(text,)], "manifest STRING").coalesce(1).write.json(
                 f"{path}/manifest")
         else:
             os.makedirs(path, exist_ok=True)
@@ -256,7 +256,7 @@ def score_uploaded_batch(spark: SparkSession, root: str, out_dir: str | None = N
         spec = specs(spark, root)[t]
         upload = read_raw(spark, root, t).drop(spec.target_column)
         scored = b.score(upload)
-        scored.write.mode("overwrite").parquet(f"{out_dir}/{t}/scored")
+        scored.write.parquet(f"{out_dir}/{t}/scored")
         summary = batch_summary(spark.read.parquet(f"{out_dir}/{t}/scored")).collect()[0].asDict()
         log.info("scored %s: %s", t, summary)
         out.append(spark.read.parquet(f"{out_dir}/{t}/scored").drop("distance"))

@@ -63,8 +63,8 @@ def preprocess_stage(spark: SparkSession, root: str, out_dir: str, tasks=None) -
         raw = read_raw(spark, root, t)
         spec, state, rows = fitted(spark, root, t)
         wide = pp.transform(rows, spec, state, keep=("record_id", "split", "target"))
-        wide.write.mode("overwrite").partitionBy("split").parquet(f"{out_dir}/{t}/processed")
-        spark.createDataFrame(pp.state_rows(state), pp.STATE_SCHEMA).write.mode("overwrite").parquet(
+        wide.write.partitionBy("split").parquet(f"{out_dir}/{t}/processed")
+        spark.createDataFrame(pp.state_rows(state), pp.STATE_SCHEMA).write.parquet(
             f"{out_dir}/{t}/state")
         counts = rows.groupBy("split").count().collect()
         done = {r["item"]: r["count"] for r in cleaning_report(raw, spec).where(F.col("column") == "").collect()}

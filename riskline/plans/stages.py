@@ -45,7 +45,7 @@ def run(spark: SparkSession, root: str, out_dir: str, stages=STAGES, tasks=None)
                 rows.append((stage, t, ev.where(F.col("task") == t).count(), f"{out_dir}/metrics/task={t}"))
         else:
             gi = global_importance(spark, root).where(F.col("task").isin(tasks))
-            gi.write.mode("overwrite").parquet(f"{out_dir}/importance")
+            gi.write.parquet(f"{out_dir}/importance")
             for t in tasks:
                 rows.append((stage, t, gi.where(F.col("task") == t).count(), f"{out_dir}/importance"))
         log.info("stage %s done for %s", stage, tasks)

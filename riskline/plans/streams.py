@@ -22,7 +22,7 @@ def stream_monitor(spark: SparkSession, root: str, work: str | None = None) -> D
     src = jobs.source_path(root, "prediction_log")
     jobs.run_monitor(spark, src, f"{work}/checkpoint", f"{work}/totals")
     jobs.run_monitor(spark, src, f"{work}/checkpoint", f"{work}/totals")
-    return spark.read.parquet(f"{work}/totals")
+    return jobs.latest_totals(spark, f"{work}/totals")
 
 
 def stream_score_requests(spark: SparkSession, root: str, work: str | None = None) -> DataFrame:

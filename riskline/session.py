@@ -65,6 +65,13 @@ def scratch_path(spark: SparkSession, name: str) -> str:
     return tempfile.mkdtemp(prefix=f"{name}-", dir=base)
 
 
+def finished(spark: SparkSession, pattern: str) -> list[str]:
+    """Folders that match a pattern and whose write was completed."""
+    marks = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(f"{pattern}/_SUCCESS")
+    found = marks.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).globStatus(marks)
+    return sorted(f.getPath().getParent().toString() for f in found or [])
+
+
 def materialize(df):
     """Cut the lineage of a table that several later jobs reuse: a reliable checkpoint in the
     shared checkpoint folder (never a local one on a cluster, never executor-local storage)."""

@@ -8,13 +8,15 @@ drive them with trigger(availableNow=True).
 
 from __future__ import annotations
 
+from uuid import uuid4
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ..operators import metrics as mt
 from ..operators import requests as rq
 from ..operators.ordered import positive_bucket
-from ..session import materialize, use_utc
+from ..session import finished, materialize, use_utc
 from ..sources.tables import PREDICTION_LOG_SCHEMA, SCORE_REQUESTS_SCHEMA
 
 
@@ -32,18 +34,25 @@ def monitor_totals(log: DataFrame) -> DataFrame:
 
 
 def run_monitor(spark: SparkSession, source: str, checkpoint: str, sink: str) -> None:
-    """Keep the monitoring totals current: each micro-batch rewrites the complete result table."""
+    """Keep the monitoring totals current: each micro-batch writes the complete result table in a folder of its own, and
+    ``latest_totals`` reads the newest."""
     use_utc(spark)
     stream = spark.readStream.schema(PREDICTION_LOG_SCHEMA).parquet(source)
 
     def write(batch: DataFrame, batch_id: int) -> None:
-        batch.write.mode("overwrite").parquet(sink)
+        batch.write.parquet(f"{sink}/batch={batch_id}/{uuid4().hex}")
 
     q = (monitor_totals(stream).writeStream.outputMode("complete").option("checkpointLocation", checkpoint)
          .foreachBatch(write).trigger(availableNow=True).start())
     q.awaitTermination()
 
 
+def latest_totals(spark: SparkSession, sink: str) -> DataFrame:
+    """The monitoring totals after the last micro-batch that was written whole."""
+    tables = finished(spark, f"{sink}/batch=*/*")
+    return spark.read.parquet(max(tables, key=lambda t: int(t.rsplit("batch=", 1)[1].split("/")[0])))
+
+
 def _not_stored(batch: DataFrame, path: str, id_col: str) -> DataFrame:
     """Rows whose request is not yet in the table at ``path``; only the batch's arrival days are read."""
     spark = batch.sparkSession

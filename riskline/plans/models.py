@@ -246,20 +246,22 @@ def batch_summary(scored: DataFrame) -> DataFrame:
         F.count_if(F.col("risk_level") == "High").alias("high"))
 
 
-def score_uploaded_batch(spark: SparkSession, root: str, out_dir: str | None = None) -> DataFrame:
-    """Each task's raw table used as an upload (target ignored), scored with a freshly trained bundle;
-    the scored table and its summary are written under out_dir."""
+def score_uploaded_batch(spark: SparkSession, root: str, out_dir: str | None = None, task: str | None = None) -> DataFrame:
+    """A task's raw table used as an upload (target ignored), scored with a freshly trained bundle; without ``task``,
+    each task's. The scored table, which keeps the raw columns, and its summary are written under out_dir."""
     out_dir = out_dir or scratch_path(spark, "scored")
     out = []
-    for t in TASKS:
+    for t in [task] if task else TASKS:
         b, _, _ = train_bundle(spark, root, t)
-        spec = specs(spark, root)[t]
-        upload = read_raw(spark, root, t).drop(spec.target_column)
-        scored = b.score(upload)
-        scored.write.parquet(f"{out_dir}/{t}/scored")
-        summary = batch_summary(spark.read.parquet(f"{out_dir}/{t}/scored")).collect()[0].asDict()
-        log.info("scored %s: %s", t, summary)
-        out.append(spark.read.parquet(f"{out_dir}/{t}/scored").drop("distance"))
+        upload = read_raw(spark, root, t).drop(specs(spark, root)[t].target_column)
+        scored = b.score(upload.withColumn("raw", F.struct(*upload.columns)), keep=("raw",))
+        found = [c for c in scored.columns if c not in ("raw", "distance")]
+        scored.select("raw.*", *found).write.parquet(f"{out_dir}/{t}/scored")
+        table = spark.read.parquet(f"{out_dir}/{t}/scored")
+        summary = batch_summary(table)
+        summary.write.json(f"{out_dir}/{t}/summary")
+        log.info("scored %s: %s", t, summary.first().asDict())
+        out.append(table.select("record_id", *found))
     return union_all(out)
 
 

@@ -2,7 +2,7 @@
 prevalence, histogram, density, box, correlation and scatter-matrix views.
 
 Each job unpivots the feature columns into (feature, value) rows and aggregates by
-(task, feature[, target]); quantiles use Spark's exact `percentile` (linear interpolation).
+(task, feature[, target]); quantiles are exact, with linear interpolation, and come from a running count of distinct values.
 """
 
 from __future__ import annotations
@@ -13,10 +13,14 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from ..operators import metrics as mt
 from ..operators.cleaning import union_all
+from ..session import stored
 from ..sources.tables import TASKS
 from .common import cleaned, specs, task_labels
 
+QUARTILES = [0.25, 0.5, 0.75]
+
 
 def _long_numeric(spark, root, task, with_target=True) -> DataFrame:
     """(task, record_id, target, feature, position, value) for the numeric raw features, non-NULL values."""
@@ -48,8 +52,10 @@ def summary_statistics(spark: SparkSession, root: str) -> DataFrame:
             g = long.groupBy("column").agg(
                 F.count("value").alias("count"), F.count_if(F.col("value").isNull()).alias("missing"),
                 F.avg("value").alias("mean"), F.stddev_samp("value").alias("sd"), F.min("value").alias("min"),
-                F.percentile("value", F.array(F.lit(0.25), F.lit(0.5), F.lit(0.75))).alias("q"),
                 F.max("value").alias("max"))
+            counts = stored(long.where(F.col("value").isNotNull()).groupBy("column", "value").agg(F.count(F.lit(1)).alias("rows")), "value-counts")
+            g = g.join(mt.linear_quantiles(counts, ["column"], QUARTILES, value="value", count="rows").select(
+                "column", F.col("quantiles").alias("q")), "column", "left")
             out.append(g.select(
                 F.lit(t).alias("task"), "column", F.lit("numeric").alias("dtype"), "count", "missing", "mean",
                 F.when(F.col("count") >= 2, F.col("sd")).alias("sd"), "min", F.col("q")[0].alias("q1"),
@@ -152,21 +158,21 @@ def class_kde(spark: SparkSession, root: str, points: int = 100) -> DataFrame:
 
 
 def box_stats(spark: SparkSession, root: str) -> DataFrame:
-    """Quartiles, whiskers at the last value within 1.5 IQR and outlier count per class and feature."""
-    long = _long_all(spark, root)
+    """Quartiles, whiskers at the last value within 1.5 IQR and outlier count per class and feature.
+
+    All follow from the distinct values and their counts, which are made once."""
     keys = ["task", "feature", "target"]
-    q = long.groupBy(*keys).agg(F.percentile("value", F.array(F.lit(0.25), F.lit(0.5), F.lit(0.75))).alias("q"))
-    q = q.select(*keys, F.col("q")[0].alias("q1"), F.col("q")[1].alias("median"), F.col("q")[2].alias("q3"))
-    j = long.join(q, keys)
-    lo_f = F.col("q1") - 1.5 * (F.col("q3") - F.col("q1"))
-    hi_f = F.col("q3") + 1.5 * (F.col("q3") - F.col("q1"))
-    g = j.groupBy(*keys, "q1", "median", "q3").agg(
-        F.min(F.when(F.col("value") >= lo_f, F.col("value"))).alias("whisker_low"),
-        F.max(F.when(F.col("value") <= hi_f, F.col("value"))).alias("whisker_high"))
-    o = j.join(g.select(*keys, "whisker_low", "whisker_high"), keys).groupBy(*keys).agg(
-        F.count_if((F.col("value") < F.col("whisker_low")) | (F.col("value") > F.col("whisker_high"))).alias("outliers"))
-    return g.join(o, keys).select(*keys, "q1", "median", "q3", "whisker_low", "whisker_high",
-                                                  F.col("outliers").cast("bigint"))
+    counts = stored(_long_all(spark, root).groupBy(*keys, "value").agg(F.count(F.lit(1)).alias("rows")), "value-counts")
+    q = mt.linear_quantiles(counts, keys, QUARTILES, value="value", count="rows").select(
+        *keys, *[F.get("quantiles", F.lit(i)).alias(name) for i, name in enumerate(("q1", "median", "q3"))])
+    low = F.col("q1") - 1.5 * (F.col("q3") - F.col("q1"))
+    high = F.col("q3") + 1.5 * (F.col("q3") - F.col("q1"))
+    # No value lies between a fence and its whisker, so those beyond the fences are the outliers.
+    beyond = (F.col("value") < low) | (F.col("value") > high)
+    return counts.join(q, keys).groupBy(*keys, "q1", "median", "q3").agg(
+        F.min(F.when(F.col("value") >= low, F.col("value"))).alias("whisker_low"),
+        F.max(F.when(F.col("value") <= high, F.col("value"))).alias("whisker_high"),
+        F.sum(F.when(beyond, F.col("rows")).otherwise(0)).alias("outliers"))
 
 
 def _pairs(spark, root, task, with_target: bool):

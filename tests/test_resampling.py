@@ -5,6 +5,7 @@ from pyspark.sql import functions as F
 
 from riskline.operators import metrics as mt
 from riskline.operators.resample import replicated_metrics
+from riskline.plans.evaluation import paired_auc_diff
 
 
 def test_replicates_follow_from_shared_weights(spark):
@@ -35,3 +36,14 @@ def test_ties_over_many_rows_count_half(spark):
     rows = spark.range(1000).select(F.lit("m").alias("model"), F.col("id").alias("record_id"), (F.col("id") % 2).cast("int").alias("target"),
                                     F.lit(0.3).alias("probability"))
     assert {r.auc for r in replicated_metrics(rows, ["model"], ["record_id"], replicates=20).collect()} == {0.5}
+
+
+def test_models_with_equal_scores_do_not_differ(spark, tmp_path):
+    """Scores made up for the test: both models see the same resamples, so every difference is exactly 0."""
+    rows = spark.range(300).select(
+        F.lit("holdout").alias("study"), F.lit("heart").alias("task"), F.explode(F.array(F.lit("pretrained_net"), F.lit("forest"))).alias("model"),
+        F.lit(0).alias("repeat"), F.lit(None).cast("int").alias("fold"), F.lit("test").alias("role"), F.col("id").alias("record_id"),
+        (F.col("id") % 3 == 0).cast("int").alias("target"), (F.pmod(F.xxhash64("id"), F.lit(1000)) / 1000).alias("probability"))
+    rows.write.parquet(f"{tmp_path}/model_scores.parquet")
+    found = paired_auc_diff(spark, str(tmp_path), 200)
+    assert [tuple(r) for r in found.collect()] == [("heart", "forest", 0.0, 0.0, 0.0, False)]

@@ -31,6 +31,14 @@ def test_one_tree_takes_the_best_cut():
     assert cuts[0][int(tree[0, 1])] == 6.5 and tree[:, 0].tolist() == [0, -1, -1] and tree[1:, 3].tolist() == [0, 1]
 
 
+def test_each_row_is_placed_in_its_leaf():
+    x, y = made(500, 3)
+    bins, root = trees.binned(x, trees.cuts_of(x)), np.arange(500) % 2
+    tree, leaves = trees.grow_and_place(bins, y, np.ones(500), None, root, np.array([2, 30]), 5, 0.0)
+    assert (tree[leaves, 0] == -1).all() and np.bincount(leaves)[np.unique(leaves)].min() >= 5
+    np.testing.assert_array_equal(tree[leaves, 3], trees.values_of(tree, bins, root))
+
+
 @pytest.mark.parametrize("fit", [
     lambda x, y: trees.boost(x, y, [(0.1, 3)], 100), lambda x, y: trees.plant(x, y, None, 3, 60, 1), lambda x, y: svm.fit_svm(x, y, 1.0, 1)])
 def test_models_find_a_product_and_survive_storage(fit):

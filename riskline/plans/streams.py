@@ -10,9 +10,8 @@ from ..operators.logbook import read_log
 from ..session import scratch_path
 from ..sources.tables import TASKS
 from ..streaming import jobs
-from .common import specs
+from .common import per_task_concurrent, specs
 from .models import train_bundle
-from .preprocess import processed
 
 
 def stream_monitor(spark: SparkSession, root: str, work: str | None = None) -> DataFrame:
@@ -31,11 +30,9 @@ def stream_score_requests(spark: SparkSession, root: str, work: str | None = Non
     work = work or scratch_path(spark, "scoring")
     sp = specs(spark, root)
     bundles, dists = {}, {}
-    for t in TASKS:
-        b, _, _ = train_bundle(spark, root, t)
+    for t, (b, _, wide) in zip(TASKS, per_task_concurrent(lambda t: train_bundle(spark, root, t), TASKS)):
         bundles[t] = b
-        wide = processed(spark, root, t).where(F.col("split") == "train")
-        dists[t] = wide.select(F.lit(t).alias("task"), b.detector.distance().alias("distance"))
+        dists[t] = wide.where(F.col("split") == "train").select(F.lit(t).alias("task"), b.detector.distance().alias("distance"))
     src = jobs.source_path(root, "score_requests")
     jobs.run_scoring(spark, src, f"{work}/checkpoint", f"{work}/log", f"{work}/quarantine", bundles, sp, dists)
     return read_log(spark, f"{work}/log").select(

@@ -144,9 +144,11 @@ def repeated_spans(docs: DataFrame, length: int = LENGTH) -> DataFrame:
         "row", F.col("a").alias("begin"), (F.col("b") + length).alias("end"))
 
     differ = first.groupBy("anchor").agg(F.count("*").alias("kinds")).where("kinds > 1").select("anchor")
-    wanted = first.join(differ, "anchor").select("anchor", "first.row", "first.doc_id", "first.a", "first.b")
+    wanted = first.join(differ, "anchor").select("anchor", "first.row", "first.a", "first.b")
     around = F.expr(f"substring(cast(text as binary), a + 1, b - a + {length})")
-    meet = docs.select("row", "text").join(wanted, "row").select("anchor", F.coalesce("doc_id", F.lit(2**63 - 1)).alias("doc_id"), "row", "a", around.alias("bytes"))
+    # The same columns as where spans are removed, so that the texts are shuffled once for both joins.
+    meet = docs.select("row", "doc_id", "text").join(wanted, "row").select(
+        "anchor", F.coalesce("doc_id", F.lit(2**63 - 1)).alias("doc_id"), "row", "a", around.alias("bytes"))
 
     def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for rows in whole_groups(batches):
